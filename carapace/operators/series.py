@@ -23,7 +23,7 @@ from carapace.schemas import SERIES_KEYS
 MIN_ROWS = 24
 THRESHOLD_STD = 2.0
 
-_SERIES = [F.col(k) for k in SERIES_KEYS]
+_SERIES = list(SERIES_KEYS)
 
 
 def _keyed(report: DataFrame) -> DataFrame:

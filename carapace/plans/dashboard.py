@@ -9,6 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from carapace.operators import dashboard as D
 from carapace.session import read_table
 
+# DuckDB SQL of the dashboard frame over a table named ``occurrences``.
+DASHBOARD_SQL_PREFIX = """
+WITH rows AS (
+    SELECT occurrence_id, scientific_name, latitude, longitude, event_date, depth, life_stage,
+           basis_of_record, sea_surface_temp, sea_surface_salinity, dataset_id,
+           CASE WHEN contains(lower(scientific_name), 'dermochelys coriacea') THEN 'Leatherback'
+                WHEN contains(lower(scientific_name), 'chelonia mydas') THEN 'Green Turtle'
+                WHEN contains(lower(scientific_name), 'caretta caretta') THEN 'Loggerhead'
+                WHEN contains(lower(scientific_name), 'eretmochelys imbricata') THEN 'Hawksbill'
+                ELSE 'Other' END AS common_name,
+           coalesce(life_stage, 'Unknown') AS life_stage_clean
+    FROM occurrences WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+)
+"""
+
+DASHBOARD_ROWS_SQL = DASHBOARD_SQL_PREFIX + "SELECT * FROM rows"
+
+SUMMARY_STATS_SQL = DASHBOARD_SQL_PREFIX + """
+SELECT CAST(count(*) AS BIGINT) AS sightings, avg(sea_surface_temp) AS avg_sst, avg(depth) AS avg_depth,
+       CAST(count(DISTINCT dataset_id) AS BIGINT) AS unique_datasets FROM rows
+"""
+
+LIFE_STAGE_COUNTS_SQL = DASHBOARD_SQL_PREFIX + """
+SELECT life_stage_clean AS life_stage, CAST(count(*) AS BIGINT) AS sighting_count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, life_stage_clean) AS INTEGER) AS rank_pos
+FROM rows GROUP BY life_stage_clean
+"""
+
+FACET_OPTIONS_SQL = DASHBOARD_SQL_PREFIX + """
+SELECT life_stage, CAST(row_number() OVER (ORDER BY life_stage) AS INTEGER) AS pos
+FROM (SELECT DISTINCT life_stage_clean AS life_stage FROM rows)
+"""
+
+HISTOGRAMS_SQL = DASHBOARD_SQL_PREFIX + """
+, vals AS (
+    SELECT 'sea_surface_temp' AS measure, sea_surface_temp AS v FROM rows WHERE sea_surface_temp IS NOT NULL
+    UNION ALL SELECT 'depth', depth FROM rows WHERE depth IS NOT NULL
+), b AS (SELECT measure, min(v) AS lo, max(v) AS hi FROM vals GROUP BY measure),
+binned AS (
+    SELECT vals.measure, lo, hi, (hi - lo) / 40.0 AS w,
+           CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 40.0)) AS INTEGER) + 1, 40) END AS bin
+    FROM vals JOIN b USING (measure)
+)
+SELECT measure, bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, CAST(count(*) AS BIGINT) AS value_count
+FROM binned GROUP BY measure, bin, lo, w
+"""
+
 
 def dashboard_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Displayed columns of located occurrences."""

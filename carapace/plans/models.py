@@ -17,17 +17,18 @@ from carapace.session import read_table
 
 OCCURRENCES = "occurrences"
 
-# SQL of the monthly report over a table named ``occurrences``, for DuckDB.
-MONTHLY_REPORT_SQL = """
+# DuckDB SQL of the models over a table named ``occurrences``: the staging and
+# facts views as common table expressions, then each query over them.
+MODELS_SQL_PREFIX = """
 WITH staging AS (
-    SELECT occurrence_id, scientific_name, latitude, longitude, depth AS depth_m,
-           sea_surface_temp, sea_surface_salinity,
+    SELECT occurrence_id, scientific_name, species, latitude, longitude, event_date AS raw_date,
            CASE WHEN regexp_full_match(trim(event_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                  AND NOT starts_with(trim(event_date), '0000')
-                THEN try_strptime(trim(event_date), '%Y-%m-%d')::DATE END AS event_date
+                THEN try_strptime(trim(event_date), '%Y-%m-%d')::DATE END AS event_date,
+           depth AS depth_m, life_stage, basis_of_record, sea_surface_temp, sea_surface_salinity, dataset_id
     FROM occurrences
     WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-), facts AS (
+), labelled AS (
     SELECT *, CAST(year(event_date) AS BIGINT) AS year, CAST(month(event_date) AS BIGINT) AS month,
         CASE
             WHEN longitude BETWEEN -180 AND -100 THEN 'North Pacific'
@@ -39,16 +40,68 @@ WITH staging AS (
             ELSE 'Other'
         END AS ocean_basin
     FROM staging
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND event_date IS NOT NULL
+), facts AS (
+    SELECT * FROM labelled
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND year IS NOT NULL
+), report AS (
+    SELECT ocean_basin, scientific_name, year, month,
+           CAST(count(*) AS BIGINT) AS sighting_count,
+           avg(sea_surface_temp) AS avg_sst,
+           avg(sea_surface_salinity) AS avg_sss,
+           avg(depth_m) AS avg_depth
+    FROM facts
+    WHERE ocean_basin <> 'Other' AND year IS NOT NULL AND month IS NOT NULL
+    GROUP BY ocean_basin, scientific_name, year, month
 )
-SELECT ocean_basin, scientific_name, year, month,
-       CAST(count(*) AS BIGINT) AS sighting_count,
-       avg(sea_surface_temp) AS avg_sst,
-       avg(sea_surface_salinity) AS avg_sss,
-       avg(depth_m) AS avg_depth
+"""
+
+MONTHLY_REPORT_SQL = MODELS_SQL_PREFIX + "SELECT * FROM report"
+
+FACT_SIGHTINGS_SQL = MODELS_SQL_PREFIX + """
+SELECT occurrence_id, scientific_name, species, latitude, longitude, event_date, year, month, depth_m,
+       life_stage, basis_of_record, sea_surface_temp, sea_surface_salinity, dataset_id, ocean_basin
 FROM facts
-WHERE ocean_basin <> 'Other' AND year IS NOT NULL AND month IS NOT NULL
-GROUP BY ocean_basin, scientific_name, year, month
+"""
+
+REPORTABLE_ROWS_SQL = MODELS_SQL_PREFIX + """
+SELECT occurrence_id, scientific_name, species, latitude, longitude, event_date, year, month, depth_m,
+       life_stage, basis_of_record, sea_surface_temp, sea_surface_salinity, dataset_id, ocean_basin
+FROM labelled WHERE ocean_basin <> 'Other' AND year IS NOT NULL AND month IS NOT NULL
+"""
+
+SAFE_DATE_SQL = MODELS_SQL_PREFIX.replace("WHERE latitude IS NOT NULL AND longitude IS NOT NULL", "") + """
+SELECT DISTINCT raw_date AS event_date, event_date AS parsed FROM staging
+"""
+
+OCEAN_BASIN_SQL = MODELS_SQL_PREFIX + """
+SELECT DISTINCT latitude, longitude, ocean_basin FROM labelled
+"""
+
+REPORT_SORTED_SQL = MODELS_SQL_PREFIX + """
+SELECT CAST(row_number() OVER (ORDER BY ocean_basin NULLS FIRST, scientific_name NULLS FIRST,
+                                        year NULLS FIRST, month NULLS FIRST) AS BIGINT) AS row_pos,
+       ocean_basin, scientific_name, year, month, sighting_count, avg_sst
+FROM report
+"""
+
+TIMELINE_SORTED_SQL = MODELS_SQL_PREFIX + """
+SELECT CAST(row_number() OVER (ORDER BY year, month, ocean_basin NULLS FIRST,
+                                        scientific_name NULLS FIRST) AS BIGINT) AS row_pos,
+       ocean_basin, scientific_name, year, month, sighting_count
+FROM report
+"""
+
+MONTH_START_SQL = MODELS_SQL_PREFIX + """
+SELECT DISTINCT year, month, make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), 1) AS month_start FROM report
+"""
+
+CHECK_NOT_NULL_SQL = MODELS_SQL_PREFIX + """
+SELECT 'facts' AS model, 'occurrence_id' AS column_name, CAST(count(*) FILTER (WHERE occurrence_id IS NULL) AS BIGINT) AS failures FROM facts
+UNION ALL SELECT 'facts', 'latitude', CAST(count(*) FILTER (WHERE latitude IS NULL) AS BIGINT) FROM facts
+UNION ALL SELECT 'facts', 'longitude', CAST(count(*) FILTER (WHERE longitude IS NULL) AS BIGINT) FROM facts
+UNION ALL SELECT 'facts', 'ocean_basin', CAST(count(*) FILTER (WHERE ocean_basin IS NULL) AS BIGINT) FROM facts
+UNION ALL SELECT 'report', 'ocean_basin', CAST(count(*) FILTER (WHERE ocean_basin IS NULL) AS BIGINT) FROM report
+UNION ALL SELECT 'report', 'sighting_count', CAST(count(*) FILTER (WHERE sighting_count IS NULL) AS BIGINT) FROM report
 """
 
 

@@ -14,12 +14,56 @@ from pyspark.sql import functions as F
 
 from carapace.operators import series as S
 from carapace.operators.stl import STLParams
-from carapace.plans.models import monthly_report
+from carapace.plans.models import MODELS_SQL_PREFIX, monthly_report
 from carapace.session import new_output_dir
 from carapace.sources import results as R
 
 MODEL_NAME = "STL"
 
+# DuckDB SQL of the series steps over the report, with the median-centred
+# residual standing in for the decomposition's.
+_SERIES_SQL = """
+, keyed AS (
+    SELECT * FROM report WHERE ocean_basin IS NOT NULL AND scientific_name IS NOT NULL
+), lengths AS (
+    SELECT ocean_basin, scientific_name, CAST(count(*) AS BIGINT) AS n_months FROM keyed GROUP BY 1, 2
+), scored AS (
+    SELECT k.*, median(k.sighting_count) OVER (PARTITION BY k.ocean_basin, k.scientific_name) AS med,
+           max(k.sighting_count) OVER (PARTITION BY k.ocean_basin, k.scientific_name) AS top
+    FROM keyed k JOIN lengths l USING (ocean_basin, scientific_name) WHERE l.n_months >= 24
+), resid AS (
+    SELECT ocean_basin, scientific_name, year, month, sighting_count, top,
+           CAST(sighting_count - med AS DOUBLE) AS residual FROM scored
+), stats AS (
+    SELECT *, avg(residual) OVER w AS m, stddev_pop(residual) OVER w AS s
+    FROM resid WINDOW w AS (PARTITION BY ocean_basin, scientific_name)
+), flags AS (
+    SELECT ocean_basin, scientific_name, year, month, residual,
+           (s >= 1e-9 * greatest(1, top) AND abs(residual - m) > 2 * s) AS is_anomaly
+    FROM stats
+), summary AS (
+    SELECT ocean_basin, scientific_name, CAST(count(*) AS BIGINT) AS n_months,
+           CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomaly_count,
+           avg(residual) AS mean_residual, stddev_pop(residual) AS std_residual
+    FROM flags GROUP BY 1, 2
+)
+"""
+
+MIN_HISTORY_SQL = MODELS_SQL_PREFIX + _SERIES_SQL + "SELECT * FROM lengths WHERE n_months >= 24"
+SKIPPED_SERIES_SQL = MODELS_SQL_PREFIX + _SERIES_SQL + "SELECT * FROM lengths WHERE n_months < 24"
+SERIES_ORDER_SQL = MODELS_SQL_PREFIX + _SERIES_SQL + """
+SELECT ocean_basin, scientific_name, year, month, sighting_count,
+       CAST(row_number() OVER (PARTITION BY ocean_basin, scientific_name ORDER BY year, month) - 1 AS INTEGER) AS position
+FROM scored
+"""
+RESIDUAL_FLAGS_SQL = MODELS_SQL_PREFIX + _SERIES_SQL + "SELECT * FROM flags"
+ANOMALY_SUMMARY_SQL = MODELS_SQL_PREFIX + _SERIES_SQL + "SELECT * FROM summary"
+RUN_METRICS_SQL = MODELS_SQL_PREFIX + _SERIES_SQL + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM report) AS total_rows,
+       (SELECT CAST(coalesce(sum(anomaly_count), 0) AS BIGINT) FROM summary) AS total_anomalies,
+       (SELECT CAST(count(*) AS BIGINT) FROM summary) AS groups_scored
+"""
+
 
 @dataclass
 class ScoringRun:
