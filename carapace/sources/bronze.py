@@ -120,7 +120,13 @@ def read_bronze_folder(spark: SparkSession, bronze_root: str) -> DataFrame:
     Each file is read whole; species and day come from its path relative to
     ``bronze_root``.
     """
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(bronze_root)
+    raw = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(bronze_root)
+    )
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, _PATH_SHAPE, 0)
     return raw.select(
