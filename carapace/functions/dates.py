@@ -15,9 +15,18 @@ DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def safe_date(raw: Column | str) -> Column:
-    """Parse ``yyyy-M-d`` after trimming spaces; anything else is NULL."""
+    """Parse ``yyyy-M-d`` after trimming spaces; anything else is NULL.
+
+    Once the shape is checked, month and day are zero-padded and the text is
+    cast to a date, which rejects impossible days (``2021-02-29``) and avoids
+    the slower pattern-based parser.
+    """
     text = F.trim(F.col(raw) if isinstance(raw, str) else raw)
-    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-M-d"))
+    parts = F.split(text, "-")
+    padded = F.concat(
+        parts[0], F.lit("-"), F.lpad(parts[1], 2, "0"), F.lit("-"), F.lpad(parts[2], 2, "0")
+    )
+    return F.when(text.rlike(DATE_SHAPE), padded.try_cast("date"))
 
 
 def date_parts(date: Column | str) -> tuple[Column, Column]:

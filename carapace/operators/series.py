@@ -73,16 +73,27 @@ _COMPONENT_SCHEMA = (
 )
 
 
-def stl_decompose(ordered: DataFrame, params: STLParams = STLParams()) -> DataFrame:
-    """Trend, seasonal and residual of every series, one row per series row.
-
-    ``ordered`` is the output of ``series_order``.  Each series goes to one
-    ``applyInPandas`` call; rows are sorted by position inside the call, so
-    the result ignores input order and partitioning.
+def stl_decompose(
+    report: DataFrame, params: STLParams = STLParams(), min_rows: int = MIN_ROWS
+) -> DataFrame:
+    """Trend, seasonal and residual of every long-enough series, one row per series row.
+
+    ``report`` holds monthly report rows (``series_order`` rows work too).  Each
+    series goes to one ``applyInPandas`` call, which orders it by (year,
+    month), numbers it from 0, skips it when shorter than ``min_rows`` and
+    decomposes it; so the result ignores input order and partitioning.
+
+    The decomposition is CPU-bound Python on little data, so the rows are
+    hash-repartitioned by series key into a fixed number of partitions (one
+    per shuffle slot or core).  Adaptive execution does not coalesce such an
+    explicit repartition, and the grouped map reuses it without a further
+    shuffle.
     """
 
     def decompose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="mergesort")
+        if len(pdf) < min_rows:
+            return _empty_components()
+        pdf = pdf.sort_values(["year", "month"], kind="mergesort")
         y = pdf["sighting_count"].to_numpy(dtype=float)
         trend, seasonal, resid = stl(y, params)
         return pd.DataFrame(
@@ -91,7 +102,7 @@ def stl_decompose(ordered: DataFrame, params: STLParams = STLParams()) -> DataFr
                 "scientific_name": pdf["scientific_name"].to_numpy(),
                 "year": pdf["year"].to_numpy(dtype="int64"),
                 "month": pdf["month"].to_numpy(dtype="int64"),
-                "position": pdf["position"].to_numpy(dtype="int32"),
+                "position": np.arange(len(pdf), dtype="int32"),
                 "observed": y,
                 "trend": trend,
                 "seasonal": seasonal,
@@ -99,13 +110,34 @@ def stl_decompose(ordered: DataFrame, params: STLParams = STLParams()) -> DataFr
             }
         )
 
+    spark = report.sparkSession
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return (
-        ordered.select(*SERIES_KEYS, "year", "month", "position", "sighting_count")
+        _keyed(report)
+        .select(*SERIES_KEYS, "year", "month", "sighting_count")
+        .repartition(slots, *SERIES_KEYS)
         .groupBy(*SERIES_KEYS)
         .applyInPandas(decompose, schema=_COMPONENT_SCHEMA)
     )
 
 
+_COMPONENT_DTYPES = {
+    "ocean_basin": object,
+    "scientific_name": object,
+    "year": "int64",
+    "month": "int64",
+    "position": "int32",
+    "observed": "float64",
+    "trend": "float64",
+    "seasonal": "float64",
+    "residual": "float64",
+}
+
+
+def _empty_components() -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in _COMPONENT_DTYPES.items()})
+
+
 def residual_flags(
     residuals: DataFrame,
     residual: str = "residual",
@@ -206,7 +238,7 @@ def score_series(
 
     Returns (components with flags, per-series summary rounded to 4 places).
     """
-    components = residual_flags(stl_decompose(series_order(report, min_rows), params), threshold=threshold)
+    components = residual_flags(stl_decompose(report, params, min_rows), threshold=threshold)
     return components, round_stats(anomaly_summary(components))
 
 

@@ -141,7 +141,7 @@ def series_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stl_decompose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.stl_decompose(S.series_order(monthly_report(spark, tables_dir)))
+    return S.stl_decompose(monthly_report(spark, tables_dir))
 
 
 def _median_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,8 +100,8 @@ def test_spark_decomposition_ignores_order_and_partitioning(spark):
     rows.append(("Indian Ocean", None, 2000, 1, 5))
     shuffled = list(rows)
     rng.shuffle(shuffled)
-    a = S.stl_decompose(S.series_order(_report(spark, rows))).toPandas()
-    b = S.stl_decompose(S.series_order(_report(spark, shuffled).repartition(5))).toPandas()
+    a = S.stl_decompose(_report(spark, rows)).toPandas()
+    b = S.stl_decompose(_report(spark, shuffled).repartition(5)).toPandas()
     key = ["scientific_name", "position"]
     a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
     assert len(a) == 120
