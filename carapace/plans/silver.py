@@ -229,42 +229,56 @@ def schema_enforce(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids added, removed, changed and unchanged per species between consecutive run days."""
-    files = _files(spark, tables_dir)
+    return changes_between_runs(_files(spark, tables_dir))
+
+
+def changes_between_runs(files: DataFrame) -> DataFrame:
+    """Per (species, run day D except the first): ids added, removed, changed
+    and unchanged in silver(D) against silver(previous day).
+
+    Every day's silver is computed in one pass.  Each silver row is emitted
+    twice, as the current version on its own day and as the previous version
+    on the next run day, and one aggregation by (species, day, id) pairs the
+    two, so no join of snapshots is needed.  Values compare NULL-safely.
+    """
     day_pairs = files.select("ingest_date").distinct().select(
         "ingest_date", F.lag("ingest_date").over(Window.orderBy("ingest_date")).alias("previous_date")
     )
+    # One row per run day: a handful per year, broadcast by design.
+    next_day = day_pairs.where(F.col("previous_date").isNotNull()).select(
+        F.col("previous_date").alias("ingest_date"), F.col("ingest_date").alias("next_date")
+    )
     snapshots = clean_rows(files, keys=("species_key", "ingest_date", "occurrence_id"))
-    values = [c for c in SILVER_COLUMNS if c != "occurrence_id"]
-    cur = snapshots.join(F.broadcast(day_pairs), "ingest_date").where(F.col("previous_date").isNotNull())
-    prev = snapshots.join(
-        F.broadcast(day_pairs.withColumnRenamed("ingest_date", "next_date").withColumnRenamed("previous_date", "ingest_date")),
-        "ingest_date",
-    ).select(
+    values = F.struct(*[c for c in SILVER_COLUMNS if c != "occurrence_id"])
+    tagged = snapshots.join(F.broadcast(next_day), "ingest_date", "left").select(
         "species_key",
-        F.col("ingest_date").alias("previous_date"),
-        F.col("next_date").alias("ingest_date"),
         "occurrence_id",
-        *[F.col(c).alias(f"p_{c}") for c in values],
-    ).where(F.col("ingest_date").isNotNull())
-    joined = cur.select("species_key", "ingest_date", "previous_date", "occurrence_id", *values).join(
-        prev, ["species_key", "ingest_date", "previous_date", "occurrence_id"], "full"
+        F.explode(
+            F.array(
+                F.struct(F.col("ingest_date").alias("day"), F.lit(True).alias("current"), values.alias("v")),
+                F.struct(F.col("next_date").alias("day"), F.lit(False).alias("current"), values.alias("v")),
+            )
+        ).alias("t"),
+    ).where(F.col("t.day").isNotNull())
+    paired = tagged.groupBy("species_key", F.col("t.day").alias("ingest_date"), "occurrence_id").agg(
+        F.max(F.when(F.col("t.current"), F.col("t.v"))).alias("cur"),
+        F.max(F.when(~F.col("t.current"), F.col("t.v"))).alias("prev"),
     )
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(c).eqNullSafe(F.col(f"p_{c}"))
-    # Located rows only reach silver, so a NULL latitude marks a missing side.
-    in_cur = F.col("latitude").isNotNull()
-    in_prev = F.col("p_latitude").isNotNull()
-    counts = joined.groupBy("species_key", "ingest_date", "previous_date").agg(
+    in_cur, in_prev = F.col("cur").isNotNull(), F.col("prev").isNotNull()
+    same = F.col("cur").eqNullSafe(F.col("prev"))
+    counts = paired.groupBy("species_key", "ingest_date").agg(
         F.count_if(in_cur & ~in_prev).alias("added"),
         F.count_if(~in_cur & in_prev).alias("removed"),
         F.count_if(in_cur & in_prev & ~same).alias("changed"),
         F.count_if(in_cur & in_prev & same).alias("unchanged"),
     )
-    present = files.select("species_key", "ingest_date").distinct().join(
-        F.broadcast(day_pairs), "ingest_date"
-    ).where(F.col("previous_date").isNotNull())
-    return present.join(counts, ["species_key", "ingest_date", "previous_date"], "left").select(
+    present = (
+        files.select("species_key", "ingest_date")
+        .distinct()
+        .join(F.broadcast(day_pairs), "ingest_date")
+        .where(F.col("previous_date").isNotNull())
+    )
+    return present.join(counts, ["species_key", "ingest_date"], "left").select(
         "species_key",
         "ingest_date",
         "previous_date",
