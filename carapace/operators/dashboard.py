@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carapace.functions.formatting import format_count, format_mean
 from carapace.functions.names import COMMON_NAMES, OTHER_NAME, common_name, life_stage_fill
-from carapace.operators.models import _with_global_position
+from carapace.operators.positions import with_global_position
 from carapace.schemas import DASHBOARD_COLUMNS
 
 ALL_COMMON_NAMES: tuple[str, ...] = tuple(label for label, _ in COMMON_NAMES) + (OTHER_NAME,)
@@ -127,7 +127,7 @@ def life_stage_counts(filtered: DataFrame) -> DataFrame:
     counts = filtered.groupBy(F.col("life_stage_clean").alias("life_stage")).agg(
         F.count(F.lit(1)).alias("sighting_count")
     )
-    ranked = _with_global_position(
+    ranked = with_global_position(
         counts, [F.col("sighting_count").desc(), F.col("life_stage").asc()], "rank_pos"
     )
     return ranked.select("life_stage", "sighting_count", F.col("rank_pos").cast("int"))
@@ -136,7 +136,7 @@ def life_stage_counts(filtered: DataFrame) -> DataFrame:
 def facet_options(rows: DataFrame) -> DataFrame:
     """Distinct filled life stages of all rows, with their sorted position."""
     stages = rows.select(F.col("life_stage_clean").alias("life_stage")).distinct()
-    ranked = _with_global_position(stages, [F.col("life_stage").asc()], "pos")
+    ranked = with_global_position(stages, [F.col("life_stage").asc()], "pos")
     return ranked.select("life_stage", F.col("pos").cast("int"))
 
 

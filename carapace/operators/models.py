@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carapace.functions.basin import BASIN_RULES, OTHER_BASIN, ocean_basin
 from carapace.functions.dates import date_parts, month_start, safe_date
+from carapace.operators.positions import with_global_position
 from carapace.schemas import REPORT_COLUMNS, REPORT_KEYS, STAGING_COLUMNS
 
 
@@ -123,7 +123,7 @@ def report_sorted(report: DataFrame) -> DataFrame:
     """
     cols = ["ocean_basin", "scientific_name", "year", "month", "sighting_count", "avg_sst"]
     order = [F.col(c).asc_nulls_first() for c in REPORT_KEYS]
-    return _with_global_position(report.select(*cols), order, "row_pos").select(
+    return with_global_position(report.select(*cols), order, "row_pos").select(
         "row_pos", *cols
     )
 
@@ -137,7 +137,7 @@ def timeline_sorted(report: DataFrame) -> DataFrame:
         F.col("ocean_basin").asc_nulls_first(),
         F.col("scientific_name").asc_nulls_first(),
     ]
-    return _with_global_position(report.select(*cols), order, "row_pos").select(
+    return with_global_position(report.select(*cols), order, "row_pos").select(
         "row_pos", *cols
     )
 
@@ -154,33 +154,3 @@ def month_starts(report: DataFrame) -> DataFrame:
 def basin_timeline(report: DataFrame) -> DataFrame:
     """Report rows with their first-of-month date, not summed over names."""
     return report.select(*REPORT_COLUMNS, month_start("year", "month").alias("month_start"))
-
-
-def _with_global_position(df: DataFrame, order: Sequence, name: str) -> DataFrame:
-    """Attach a 1-based global position in ``order`` without a single-task window.
-
-    The rows are range-partitioned and sorted by ``order`` and tagged with
-    their partition and in-partition index; the tagged rows are checkpointed
-    so that every later use sees the same partitions.  Each partition's
-    offset is the number of rows in earlier partitions, from a per-partition
-    count (one row per partition, broadcast), so numbering runs in parallel
-    at any size.
-    """
-    from carapace.session import cut_lineage
-
-    tagged = cut_lineage(
-        df.sort(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-    )
-    # monotonically_increasing_id encodes (partition << 33) + row-in-partition.
-    local = F.col("_idx") - (F.col("_part").cast("bigint") * F.lit(1 << 33))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
-    )
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        *df.columns,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("bigint").alias(name),
-    )
