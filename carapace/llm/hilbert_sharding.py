@@ -97,7 +97,9 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], ties: Sequence[str], shar
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = df.agg(*[F.percentile_approx(x, steps, 10_000) for x in numbers]).first()
     cells = [_cell(x, cut) for x, cut in zip(numbers, cuts, strict=True)]
-    keyed = df.withColumn("_curve", hilbert_index(cells, bits))
+    names = [f"_cell{k}" for k in range(len(cells))]
+    keyed = df.withColumns(dict(zip(names, cells, strict=True)))
+    keyed = keyed.withColumn("_curve", hilbert_index([F.col(c) for c in names], bits)).drop(*names)
     order = [F.col(c).asc_nulls_first() for c in ("_curve", *ties)]
     placed = with_global_position(keyed, order, "_row")
     # Shard k holds the rows from floor(k * n / shards) on.
