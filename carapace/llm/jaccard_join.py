@@ -188,6 +188,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the near duplicates of a document with a smaller id, and without repeated rows."""
+    groups = cut_lineage(near_duplicates(docs, id_col, text_col))
+    copies = cut_lineage(groups.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct())
+    few = copies.count() <= BROADCAST_IDS
+    kept = docs.join(F.broadcast(copies) if few else copies, id_col, "left_anti")
+    repeated = groups.groupBy("doc_id").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col, text_col])
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carapace.llm import packing, quality_rules, source_mixing
+from carapace.llm import jaccard_join, line_dedup, packing, quality_rules, source_mixing
 from carapace.session import new_output_dir, read_table
 
 
@@ -19,6 +20,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return quality_rules.keep_good(docs)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cuts lines that an earlier document holds; documents of which nothing is left go."""
+    cut = line_dedup.remove_repeated_lines(docs).filter("text != ''")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    return jaccard_join.keep_one_of_each_group(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return source_mixing.mix_sources(docs)
 
@@ -29,6 +40,8 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality_rules", drop_low_quality),
+    ("line_dedup", drop_repeated_lines),
+    ("jaccard_join", drop_near_duplicates),
     ("source_mixing", mix_sources),
     ("packing", pack),
 ]
