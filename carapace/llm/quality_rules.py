@@ -173,8 +173,9 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     the input can clash with a metric and no join is needed.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    kept = score(row.select("row", F.col("row")[text_col].alias("body")), id_col="row", text_col="body").filter("kept")
-    return kept.select("doc_id.*")
+    kept = score(row.select("row", F.col("row")[text_col].alias("body")), id_col="row", text_col="body").withColumn("part", F.spark_partition_id())
+    # Tied to the partition, the verdict can't be pushed below the projections, where it would repeat them all.
+    return kept.filter(F.col("kept") & (F.col("part") >= 0)).select("doc_id.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from carapace.session import cut_lineage, read_table
 
 TABLES = 8
-PROBES = 10
+PROBES = 18
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
 _PAIRS = "query_id long, vec_id long, score double"
 
