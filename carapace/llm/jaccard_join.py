@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carapace.llm.components import connected_components
@@ -119,8 +119,9 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.select("text").mapInPandas(whole, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``pairs`` (``a``, ``b``) with their exact ``overlap`` and ``together`` (union size)."""
+    sets = _sets_of(docs, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
 
     def overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -145,17 +146,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     nodes = cut_lineage(_nodes(docs))
-    entries = _index(docs, _frequencies(docs))
-    pivot = F.min(F.struct("n", "node")).alias("pivot")
-    lists = entries.groupBy("shingle").agg(pivot, F.max("node").alias("most"), F.min("node").alias("least"))
-    lists = cut_lineage(lists.filter("most > least").select("shingle", "pivot"))
-    index = cut_lineage(entries.join(lists, "shingle").distinct())
+    listed = Window.partitionBy("shingle")
+    shared = (
+        _index(docs, _frequencies(docs))
+        .withColumns({"least": F.min("node").over(listed), "most": F.max("node").over(listed)})
+        .filter("least < most")
+        .select("shingle", "node", "n", F.min(F.struct("n", "node")).over(listed).alias("pivot"))
+    )
+    index = cut_lineage(shared.distinct())
 
     # First each set against the pivot it meets in most lists.
     met = index.filter("node != pivot.node and 4 * pivot.n >= 3 * n").groupBy("node", "pivot").count()
     first = met.groupBy("node").agg(F.max(F.struct("count", "pivot")).alias("m")).select(F.col("node").alias("a"), F.col("m.pivot.node").alias("b"))
-    sets = cut_lineage(_sets_of(docs, nodes, index.select("node").distinct()))
-    tested = cut_lineage(_compare(first, sets))
+    tested = cut_lineage(_compare(cut_lineage(first), docs, nodes))
     linked = F.expr("100 * overlap >= 75 * together")
     groups = connected_components(tested.filter(linked))
 
@@ -177,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         & ~F.expr("coalesce(x.near = y.node or y.near = x.node, false)")
     )
     rest = cut_lineage(x.join(y, apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    links = tested.filter(linked).select("a", "b").union(_compare(rest, sets).filter(linked).select("a", "b"))
+    links = tested.filter(linked).select("a", "b").union(_compare(rest, docs, nodes).filter(linked).select("a", "b"))
     groups = connected_components(links)
 
     member = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
