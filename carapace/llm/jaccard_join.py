@@ -179,7 +179,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         & ~F.expr("coalesce(x.near = y.near and abs(x.far - y.far) > 0.2500001, false)")
         & ~F.expr("coalesce(x.near = y.node or y.near = x.node, false)")
     )
-    rest = cut_lineage(x.join(y, apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    # Beyond their rarest shingles, two sets share no more than the rest of the larger one.
+    met = x.join(y, apart).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    met = met.agg(F.count(F.lit(1)).alias("met"), F.first("x.n").alias("p"), F.first("y.n").alias("q"))
+    rest = cut_lineage(met.filter("7 * (met + (3 * greatest(p, q) + 3) div 4 - 1) >= 3 * (p + q)").select("a", "b"))
     links = tested.filter(linked).select("a", "b").union(_compare(rest, docs, nodes).filter(linked).select("a", "b"))
     groups = connected_components(links)
 
