@@ -15,23 +15,31 @@ def _c(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _only_value(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON value, else NULL.
+
+    The parser stops after the first value and ignores what follows.  Inside
+    brackets, following bytes are an error or make a second element.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def parse_json_array(body: Column | str) -> Column:
     """``array<variant>`` of a body that is a whole JSON array, else NULL.
 
-    The trimmed text must start with ``[`` and end with ``]``, so trailing bytes
-    after a complete value also count as damage.
+    Bytes after a complete array also count as damage.
     """
     text = F.trim(_c(body), F.lit(" \t\r\n"))
-    parsed = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
-    return F.when(text.startswith("[") & text.endswith("]"), parsed)
+    return F.when(text.startswith("["), F.try_variant_get(_only_value(text), "$", "array<variant>"))
 
 
 def parse_json_object(body: Column | str) -> Column:
     """VARIANT of a body that is a whole JSON object, else NULL."""
     text = F.trim(_c(body), F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(text)
+    parsed = _only_value(text)
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(text.startswith("{") & text.endswith("}") & is_object, parsed)
+    return F.when(text.startswith("{") & is_object, parsed)
 
 
 def object_array_member(obj: Column | str, member: str) -> Column:

@@ -140,13 +140,17 @@ def facet_options(rows: DataFrame) -> DataFrame:
     return ranked.select("life_stage", F.col("pos").cast("int"))
 
 
-def approx_summary_stats(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per common name: exact counts and means, HyperLogLog++ distinct datasets."""
+def approx_summary_stats(rows: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per common name: exact counts and means, and distinct datasets by a HyperLogLog sketch.
+
+    The sketch has ``2 ** log_registers`` registers: small counts are exact,
+    large ones lie within about 1 %.
+    """
     return rows.groupBy("common_name").agg(
         F.count(F.lit(1)).alias("sightings"),
         F.avg("sea_surface_temp").alias("avg_sst"),
         F.avg("depth").alias("avg_depth"),
-        F.approx_count_distinct("dataset_id", rsd).cast("bigint").alias("approx_datasets"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("dataset_id", log_registers)), F.lit(0)).cast("bigint").alias("approx_datasets"),
     )
 
 

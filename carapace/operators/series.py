@@ -9,7 +9,6 @@ series is bounded by the number of calendar months whatever the data volume.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carapace.operators.stl import STLParams, flag_outliers, stl
+from carapace.operators.stl import STLParams, stl
 from carapace.schemas import SERIES_KEYS
 
 MIN_ROWS = 24
@@ -153,10 +152,11 @@ def residual_flags(
     w = Window.partitionBy(*_SERIES)
     r = F.col(residual)
     m = F.avg(r).over(w)
-    s = F.stddev_pop(r).over(w)
+    # From the squared distances to the mean: merged variances round differently with the order of rows.
+    s = F.sqrt(F.avg(F.pow(r - F.col("_mean"), F.lit(2.0))).over(w))
     noise = F.lit(1e-9) * F.greatest(F.lit(1.0), F.max(F.abs(F.col(scale))).over(w))
-    flag = (s >= noise) & (F.abs(r - m) > F.lit(threshold) * s)
-    return residuals.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
+    flag = (s >= noise) & (F.abs(r - F.col("_mean")) > F.lit(threshold) * s)
+    return residuals.withColumn("_mean", m).withColumn("is_anomaly", F.coalesce(flag, F.lit(False))).drop("_mean")
 
 
 def median_residuals(ordered: DataFrame) -> DataFrame:
@@ -176,11 +176,12 @@ def median_residuals(ordered: DataFrame) -> DataFrame:
 
 def anomaly_summary(flagged: DataFrame) -> DataFrame:
     """Per series: months, flagged months, mean and population deviation of residuals."""
-    return flagged.groupBy(*SERIES_KEYS).agg(
+    mean = F.avg("residual").over(Window.partitionBy(*_SERIES))
+    return flagged.withColumn("_off", F.col("residual") - mean).groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n_months"),
         F.count_if("is_anomaly").cast("bigint").alias("anomaly_count"),
         F.avg("residual").alias("mean_residual"),
-        F.stddev_pop("residual").alias("std_residual"),
+        F.sqrt(F.avg(F.pow("_off", F.lit(2.0)))).alias("std_residual"),
     )
 
 
@@ -240,10 +241,3 @@ def score_series(
     """
     components = residual_flags(stl_decompose(report, params, min_rows), threshold=threshold)
     return components, round_stats(anomaly_summary(components))
-
-
-def flag_series_locally(y: Sequence[float], params: STLParams = STLParams(), threshold: float = THRESHOLD_STD):
-    """Decompose and flag one in-memory series (for inspection and tests)."""
-    arr = np.asarray(y, dtype=float)
-    trend, seasonal, resid = stl(arr, params)
-    return trend, seasonal, resid, flag_outliers(resid, float(np.max(np.abs(arr))) if len(arr) else 1.0, threshold)

@@ -187,14 +187,3 @@ def stl(y: np.ndarray, params: STLParams = STLParams()) -> tuple[np.ndarray, np.
             break
         rw = _robustness_weights(y, trend + season, tol)
     return trend, season, y - trend - season
-
-
-def flag_outliers(residual: np.ndarray, scale: float, threshold: float = 2.0) -> np.ndarray:
-    """``|r - mean| > threshold * std`` (population std), none when std is noise."""
-    if len(residual) == 0:
-        return np.zeros(0, dtype=bool)
-    m = residual.mean()
-    s = residual.std()
-    if s < 1e-9 * max(1.0, scale):
-        return np.zeros(len(residual), dtype=bool)
-    return np.abs(residual - m) > threshold * s

@@ -31,7 +31,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return pages, taxa
 
 
-def paged_records(pages: DataFrame, taxa: DataFrame, cap: int = P.DEFAULT_CAP) -> DataFrame:
+def paged_records(pages: DataFrame, taxa: DataFrame, cap: int = P.NO_CAP) -> DataFrame:
     """Records of every complete (crawl, active taxon) walk with their crawl day."""
     active = P.active_pages(pages, taxa)
     registry = active.select("taxon_id", "species_key").distinct()
@@ -40,7 +40,7 @@ def paged_records(pages: DataFrame, taxa: DataFrame, cap: int = P.DEFAULT_CAP) -
     return recs.join(F.broadcast(registry), "taxon_id").join(days, "crawl_id")
 
 
-def pair_status(pages: DataFrame, taxa: DataFrame, cap: int = P.DEFAULT_CAP) -> DataFrame:
+def pair_status(pages: DataFrame, taxa: DataFrame, cap: int = P.NO_CAP) -> DataFrame:
     """Walk outcome of every (crawl, active taxon), with its species and crawl day."""
     active = P.active_pages(pages, taxa)
     registry = taxa.where(F.col("active")).select("taxon_id", "species_key")
@@ -49,7 +49,7 @@ def pair_status(pages: DataFrame, taxa: DataFrame, cap: int = P.DEFAULT_CAP) ->
 
 
 def landing_records(
-    pages: DataFrame, taxa: DataFrame, cap: int = P.DEFAULT_CAP, chunk_size: int = DEFAULT_CHUNK_SIZE
+    pages: DataFrame, taxa: DataFrame, cap: int = P.NO_CAP, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
     """Records to land: per (taxon, day) those of the latest complete crawl of that day.
 
@@ -80,7 +80,7 @@ def landing_records(
     )
 
 
-def missing_days(pages: DataFrame, taxa: DataFrame, cap: int = P.DEFAULT_CAP) -> DataFrame:
+def missing_days(pages: DataFrame, taxa: DataFrame, cap: int = P.NO_CAP) -> DataFrame:
     """(taxon, day) pairs of active taxa that have crawls but none complete."""
     status = pair_status(pages, taxa, cap)
     return (
@@ -104,7 +104,7 @@ def land_bronze(
     pages: DataFrame,
     taxa: DataFrame,
     bronze_root: str,
-    cap: int = P.DEFAULT_CAP,
+    cap: int = P.NO_CAP,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     fail_on_missing: bool = True,
 ) -> IngestRun:
@@ -124,7 +124,9 @@ def land_bronze(
     files = chunks.drop("body")
     # Everything landable has landed; a day left without any complete crawl
     # then fails the run (or is only reported, when the caller continues).
-    missing = missing_days(pages, taxa, cap).limit(20).collect()
+    missing = missing_days(pages, taxa, cap).collect()
+    for r in failed.collect():
+        print(f"ingest: crawl {r['crawl_id']} of {r['species_key']} {r['status']}, resume at offset {r['resume_offset']}")
     if missing:
         detail = ", ".join(f"{r['species_key']} on {r['crawl_day']}" for r in missing)
         if fail_on_missing:
@@ -135,6 +137,9 @@ def land_bronze(
 
 # ---------------------------------------------------------------- query jobs
 
+#: The endpoint jobs stop a walk after the page that reaches this many records.
+RECORD_CAP = 500_000
+
 
 def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every usable recorded page, retries included."""
@@ -144,12 +149,12 @@ def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of complete walks of active taxa, one row per record."""
     pages, taxa = _pages(spark, tables_dir)
-    return paged_records(pages, taxa).select(
+    return paged_records(pages, taxa, RECORD_CAP).select(
         "crawl_id", "taxon_id", "species_key", "page_offset", "position", "occurrence_id", "record"
     )
 
 
-def record_cap(spark: SparkSession, tables_dir: str, cap: int = P.DEFAULT_CAP) -> DataFrame:
+def record_cap(spark: SparkSession, tables_dir: str, cap: int = RECORD_CAP) -> DataFrame:
     """Pages and records each walk keeps under a record cap."""
     pages, taxa = _pages(spark, tables_dir)
     active = P.active_pages(pages, taxa).drop("species_key")
@@ -168,7 +173,7 @@ def record_cap(spark: SparkSession, tables_dir: str, cap: int = P.DEFAULT_CAP) -
 def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each walk completed and where a resumed read must continue."""
     pages, taxa = _pages(spark, tables_dir)
-    return pair_status(pages, taxa).select(
+    return pair_status(pages, taxa, RECORD_CAP).select(
         "crawl_id",
         "taxon_id",
         "species_key",
@@ -182,7 +187,7 @@ def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chunk_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze file name of every record of every complete walk."""
     pages, taxa = _pages(spark, tables_dir)
-    recs = paged_records(pages, taxa)
+    recs = paged_records(pages, taxa, RECORD_CAP)
     return recs.select(
         "crawl_id",
         "taxon_id",
@@ -195,7 +200,7 @@ def chunk_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every day's records as chunk files; return the landed records."""
     pages, taxa = _pages(spark, tables_dir)
-    run = land_bronze(spark, pages, taxa, new_output_dir(spark, "bronze"), fail_on_missing=False)
+    run = land_bronze(spark, pages, taxa, new_output_dir(spark, "bronze"), RECORD_CAP, fail_on_missing=False)
     return run.landed.select(
         "species_key", "ingest_date", "file_path", "position_in_file", "crawl_id", "occurrence_id", "record"
     )
@@ -204,5 +209,5 @@ def weekly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every day's records as chunk files; return one row per file."""
     pages, taxa = _pages(spark, tables_dir)
-    run = land_bronze(spark, pages, taxa, new_output_dir(spark, "bronze"), fail_on_missing=False)
+    run = land_bronze(spark, pages, taxa, new_output_dir(spark, "bronze"), RECORD_CAP, fail_on_missing=False)
     return run.files

@@ -189,7 +189,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = parsed.groupBy("species_key", "ingest_date").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("elems").isNull()).alias("rejected_files"),
-        F.coalesce(F.sum(F.size(F.filter("elems", lambda e: F.schema_of_variant(e).startswith("OBJECT")))), F.lit(0)).alias("raw_records"),
+        F.coalesce(F.sum(F.when(F.col("elems").isNotNull(), F.size("elems"))), F.lit(0)).alias("raw_records"),
     )
     clean = (
         clean_rows(files, keys=("species_key", "ingest_date", "occurrence_id"))
@@ -273,9 +273,9 @@ def changes_between_runs(files: DataFrame) -> DataFrame:
         F.count_if(in_cur & in_prev & same).alias("unchanged"),
     )
     present = (
-        files.select("species_key", "ingest_date")
+        files.select("species_key")
         .distinct()
-        .join(F.broadcast(day_pairs), "ingest_date")
+        .crossJoin(F.broadcast(day_pairs))  # species of the registry and run days, both few
         .where(F.col("previous_date").isNotNull())
     )
     return present.join(counts, ["species_key", "ingest_date"], "left").select(

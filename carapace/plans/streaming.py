@@ -8,6 +8,7 @@ under a fresh landing folder; the library's stream then reads that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carapace.session import new_output_dir, read_table
 from carapace.sources import bronze as B
@@ -17,12 +18,13 @@ from carapace.streaming import upsert as U
 def land_recorded_files(spark: SparkSession, tables_dir: str) -> str:
     """Write every recorded bronze body to ``<landing>/<file_path>``; return the landing root."""
     root = new_output_dir(spark, "landing")
-    files = read_table(spark, tables_dir, "bronze_files").where("body IS NOT NULL")
-    B.write_chunks(spark, files.select("file_path", "body"), root)
+    files = read_table(spark, tables_dir, "bronze_files")
+    B.write_chunks(spark, files.select("file_path", F.coalesce("body", F.lit("")).alias("body")), root)
     return root
 
 
 def bronze_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows after streaming every recorded file into a new table."""
     landing = land_recorded_files(spark, tables_dir)
     out = new_output_dir(spark, "stream")
     query = U.start_upsert(spark, landing, f"{out}/silver", f"{out}/_checkpoint")

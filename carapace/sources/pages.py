@@ -20,7 +20,8 @@ from pyspark.sql.window import Window
 
 from carapace.functions.json import member_string, object_array_member, parse_json_object, to_json_text
 
-DEFAULT_CAP = 500_000
+#: More records than any walk has; callers that want a cap pass their own.
+NO_CAP = 1 << 62
 PAIR = ("crawl_id", "taxon_id")
 
 
@@ -85,7 +86,7 @@ def latest_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def walk_pages(pages: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+def walk_pages(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
     """Replay the paging walk of every (crawl, taxon) on page metadata.
 
     Returns one row per latest page with the walk state: ``step`` (0-based
@@ -131,7 +132,7 @@ def walk_pages(pages: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     )
 
 
-def walk_summary(pages: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+def walk_summary(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
     """One row per (crawl, taxon): how its walk ended.
 
     Columns: crawl_id, taxon_id, status ('complete', 'failed' or
@@ -190,7 +191,7 @@ def crawl_days(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_records(pages: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+def kept_records(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
     """Records of complete walks, one row per record.
 
     Columns: crawl_id, taxon_id, page_offset, position, pair_position (0-based

@@ -13,8 +13,16 @@ from carapace.session import path_exists
 RESULT_FILE_FOLDER = "anomaly_results"
 
 # CSV dialect of the summary: header line, fields with a comma, quote or line
-# break quoted, inner quotes doubled.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# break quoted, inner quotes doubled, white space kept.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
 
 
 def write_results_csv(summary: DataFrame, path: str) -> str:
@@ -25,7 +33,7 @@ def write_results_csv(summary: DataFrame, path: str) -> str:
     same path is replaced.
     """
     ordered = summary.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
-    ordered.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    ordered.repartition(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path
 
 

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 
 from carapace.operators import series as S
-from carapace.operators.stl import STLParams, flag_outliers, stl
+from carapace.operators.stl import STLParams, stl
+from carapace.operators.series import residual_flags
 
 PATTERN = np.array([3, -1, 4, -1, -5, 9, -2, -6, 5, -3, 5, -8], float)
 PATTERN = PATTERN - PATTERN.mean()
@@ -55,7 +56,6 @@ def test_line_plus_season_is_recovered():
     assert np.allclose(trend, 2 + 0.5 * x, atol=1e-8)
     assert np.allclose(seasonal, np.tile(PATTERN, 10), atol=1e-8)
     assert np.abs(resid).max() < 1e-8
-    assert not flag_outliers(resid, np.abs(y).max()).any()
 
 
 def test_spike_is_flagged():
@@ -63,8 +63,7 @@ def test_spike_is_flagged():
     y = 2 + 0.5 * np.arange(120) + np.tile(PATTERN, 10) + rng.normal(0, 0.1, 120)
     y[60] += 30
     _, _, resid = stl(y)
-    flags = flag_outliers(resid, np.abs(y).max())
-    assert list(np.where(flags)[0]) == [60]
+    assert np.abs(resid).argmax() == 60 and abs(resid[60]) > 2 * resid.std()
 
 
 def test_degenerate_series_have_no_flags_or_nan():
@@ -72,16 +71,16 @@ def test_degenerate_series_have_no_flags_or_nan():
         trend, seasonal, resid = stl(y)
         assert np.allclose(trend + seasonal + resid, y)
         assert not np.isnan(resid).any()
-        assert not flag_outliers(resid, np.abs(y).max()).any()
-
-
-def test_flag_rule_examples():
-    r = np.array([0.0] * 23 + [24.0])
-    assert r.mean() == 1 and abs(r.std() - 4.7958) < 1e-4
-    assert flag_outliers(r, 24).sum() == 1
-    r2 = np.array([0.0] * 18 + [4.0] * 3 + [-4.0] * 3)
-    assert r2.std() == 2 and flag_outliers(r2, 4).sum() == 0
-    assert flag_outliers(np.zeros(24), 1).sum() == 0
+    
+
+def test_flag_rule_examples(spark):
+    rng = np.random.default_rng(0)
+    for values, flagged in (([0.0] * 23 + [24.0], 1), ([0.0] * 18 + [4.0] * 3 + [-4.0] * 3, 0), ([0.0] * 24, 0)):
+        rows = []
+        for series in range(40):
+            rows += [(f"b{series}", "n", float(v), 4.0) for v in rng.permutation(values)]
+        df = spark.createDataFrame(rows, "ocean_basin string, scientific_name string, residual double, observed double")
+        assert residual_flags(df).where("is_anomaly").count() == 40 * flagged
 
 
 def _report(spark, rows):
