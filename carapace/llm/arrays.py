@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once even where ``body`` uses it inside a lambda.
+
+    An expression or column named inside a lambda may be computed anew for
+    every element; the variable of a lambda never is.
+    """
+    return F.element_at(F.transform(F.array(value), lambda x: body(x)), 1)
+
+
 def _running(values: Column) -> Column:
     return F.aggregate(
         values,
@@ -32,5 +43,4 @@ def running_total(values: Column) -> Column:
             F.transform(pairs, lambda p: F.transform(p["sums"], lambda x: x + p["upto"] - F.element_at(p["sums"], -1)))
         )
 
-    # A one-element transform names the blocks, which are used twice.
-    return F.element_at(F.transform(F.array(blocks), joined), 1)
+    return let(blocks, joined)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carapace.llm.arrays import running_total
+from carapace.llm.arrays import let, running_total
 
 TURN_END = "\n</turn>\n"
 _CONTROL = r"(\\*(?:### |</turn>))"
@@ -61,13 +61,13 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     df = turns.groupBy("conv_id").agg(written.alias("written"))
     df = df.withColumn("ends", running_total(F.transform("written", lambda t: F.length(t["text"]).cast("long"))))
     placed = F.transform(
-        "written",
-        lambda t, i: F.when(
-            t["trained"],
+        F.arrays_zip("written", "ends"),
+        lambda z, i: F.when(
+            z["written"]["trained"],
             F.struct(
                 i.alias("turn"),
-                (F.get("ends", i) - F.length(t["text"]) + t["header_chars"]).alias("prompt_chars"),
-                (F.length(t["text"]) - t["header_chars"] - len(TURN_END)).cast("long").alias("reply_chars"),
+                (z["ends"] - F.length(z["written"]["text"]) + z["written"]["header_chars"]).alias("prompt_chars"),
+                (F.length(z["written"]["text"]) - z["written"]["header_chars"] - len(TURN_END)).cast("long").alias("reply_chars"),
             ),
         ),
     )
@@ -92,16 +92,18 @@ def expand_examples(formatted: DataFrame, *keep: str) -> DataFrame:
 
     A conversation without a trained turn has one row with NULL ``turn``.
     """
-    parts = formatted.withColumn("parts", F.split("transcript", TURN_END, -1))
-    replies = F.transform(
-        "examples",
-        lambda e: F.struct(
-            e["turn"].alias("turn"),
-            e["prompt_chars"].alias("prompt_chars"),
-            unescape(F.right(F.get("parts", e["turn"]), e["reply_chars"])).alias("reply"),
+    replies = let(
+        F.split("transcript", TURN_END, -1),
+        lambda parts: F.transform(
+            "examples",
+            lambda e: F.struct(
+                e["turn"].alias("turn"),
+                e["prompt_chars"].alias("prompt_chars"),
+                unescape(F.right(F.get(parts, e["turn"]), e["reply_chars"])).alias("reply"),
+            ),
         ),
     )
-    return parts.select("conv_id", *keep, F.explode_outer(replies).alias("e")).select("conv_id", *keep, "e.*")
+    return formatted.select("conv_id", *keep, F.explode_outer(replies).alias("e")).select("conv_id", *keep, "e.*")
 
 
 def render(formatted: DataFrame) -> DataFrame:

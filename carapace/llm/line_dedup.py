@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carapace.llm.arrays import running_total
+from carapace.llm.arrays import let, running_total
 from carapace.session import cut_lineage, read_table
 
 MIN_WORDS = 5
@@ -99,8 +99,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     copies = later_copies(texts.filter("text != ''"), min_words)
     lines = copies.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("line"))
     cut = lines.groupBy("doc").agg(F.collect_set("line").alias("cut"))
-    text = F.split(F.col("row")[text_col], "\n", -1)
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(text) - 1), "cut"), lambda i: F.get(text, i))
+    left = let(
+        F.split(F.col("row")[text_col], "\n", -1),
+        lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut"), lambda i: F.get(lines, i)),
+    )
     new = F.when(F.col("cut").isNull(), F.col("row")[text_col]).otherwise(F.array_join(left, "\n"))
     return keyed.join(cut, "doc", "left").select(F.col("row").withField(f"`{text_col}`", new).alias("row")).select("row.*")
 

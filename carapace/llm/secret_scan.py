@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carapace.llm.arrays import running_total
+from carapace.llm.arrays import let, running_total
 from carapace.session import cut_lineage, read_table
 
 
@@ -60,7 +60,7 @@ def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
     between = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    steps = F.transform(matches, lambda m, i: F.length(F.get(between, i)) + F.length(m))
+    steps = let(between, lambda gaps: F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m)))
     zipped = F.arrays_zip(running_total(steps).alias("end"), matches.alias("found"), measured.alias("measured"))
     kept = F.filter(zipped, lambda m: F.length(m["measured"]) >= least)
     spans = F.transform(
@@ -70,8 +70,11 @@ def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
 
 
 def _score(run: Column) -> Column:
+    return let(F.transform(F.split(run, ""), lambda c: F.ascii(c)), lambda codes: _test(run, codes))
+
+
+def _test(run: Column, codes: Column) -> Column:
     """How much more random than ordinary text a run looks: encoding, length and log10 of the p-value."""
-    codes = F.transform(F.split(run, ""), lambda c: F.ascii(c))
     n = F.length(run).cast("double")
     encoding = (
         F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(run.rlike("^([A-Z2-7]+=*|[a-z2-7]+=*)$"), "base32").otherwise("base64")
@@ -84,13 +87,17 @@ def _score(run: Column) -> Column:
     pairs, plain = n * (n - 1) / 2, pick(1)
     alphabet = (pairs * plain - agreeing) / F.sqrt(pairs * plain * (1 - plain) + n * n * n * plain * plain * 0.1)
     kinds = F.transform(codes, lambda c: F.when(c < 58, 0).when(c < 91, 1).otherwise(2))
-    changes = F.size(F.filter(F.transform(kinds, lambda k, i: k != F.get(kinds, i + 1)), lambda x: F.coalesce(x, F.lit(False))))
+    changed = let(kinds, lambda own: F.transform(own, lambda k, i: k != F.get(own, i + 1)))
+    changes = F.size(F.filter(changed, lambda x: F.coalesce(x, F.lit(False))))
     runs = (changes - (n - 1) * CLASS_CHANGE) / F.sqrt((n - 1) * CLASS_CHANGE * (1 - CLASS_CHANGE))
     mean = total(F.transform(codes, lambda c: c.cast("double"))) / n
-    off = F.transform(codes, lambda c: c - mean)
-    spread = total(F.transform(off, lambda x: x * x))
-    lagged = total(F.transform(off, lambda x, i: x * F.coalesce(F.get(off, i + 1), F.lit(0.0))))
-    serial = -F.abs(F.when(spread > 0, lagged / spread).otherwise(1.0)) * F.sqrt(n)
+
+    def correlation(off: Column) -> Column:
+        spread = total(F.transform(off, lambda x: x * x))
+        lagged = total(F.transform(off, lambda x, i: x * F.coalesce(F.get(off, i + 1), F.lit(0.0))))
+        return F.when(spread > 0, lagged / spread).otherwise(1.0)
+
+    serial = -F.abs(let(let(mean, lambda m: F.transform(codes, lambda c: c - m)), correlation)) * F.sqrt(n)
     z = (F.least(alphabet, F.lit(6.0)) + F.least(runs, F.lit(9.0)) + F.least(serial + 2, F.lit(0.0)) * 2) / F.sqrt(F.lit(2.0))
     # Upper tail of the normal distribution, by its asymptotic bound.
     log_p = F.when(z > 1, -(z * z) / 2 / F.log(F.lit(10.0)) - F.log10(z * 2.5066)).otherwise(F.lit(-0.5))
