@@ -13,6 +13,10 @@ For the others, the distances to the pivot bound the distance to each other,
 since Jaccard distance is a metric: list entries whose distances to the pivot
 differ by more than a quarter are skipped.  What is left is compared exactly,
 so no link between different groups is lost.
+
+Before whole sets are fetched, small parity bitmaps are compared.  Every
+shingle flips one bit, so two bitmaps differ in no more bits than the sets
+differ in shingles, and a pair that is too far apart by them cannot link.
 """
 
 from __future__ import annotations
@@ -92,16 +96,46 @@ def _rows(found: list) -> pd.DataFrame:
     )
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """One bit for each residue, set if an odd number of shingles have it; 4 to 8 bits a shingle."""
+    bits = max(8, 1 << (4 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A number of shingles in which the sets of two parity bitmaps differ at least."""
+    short, long = sorted((x, y), key=len)
+    folded = 0
+    for at in range(0, len(long), len(short)):
+        folded ^= int.from_bytes(long[at : at + len(short)], "little")
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def _nodes(docs: DataFrame) -> DataFrame:
-    """Every document's set: ``doc_id``, size ``n_shingles`` and ``node`` (NULL for an empty set)."""
+    """Every document's set: ``doc_id``, size ``n_shingles``, ``node`` (NULL for an empty set) and ``parity`` bitmap."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.pop("text").tolist())]
-            n, node = zip(*sets, strict=True) if sets else ((), ())
-            yield batch.assign(n_shingles=n, node=pd.array(node, dtype="Int64")).astype({"doc_id": "Int64"})
+            sets = [(len(s), set_id(s), parity_bitmap(s)) if len(s) else (0, None, None) for s in shingle_sets(batch.pop("text").tolist())]
+            n, node, parity = zip(*sets, strict=True) if sets else ((), (), ())
+            yield batch.assign(n_shingles=n, node=pd.array(node, dtype="Int64"), parity=parity).astype({"doc_id": "Int64"})
+
+    return docs.mapInPandas(describe, "doc_id long, n_shingles long, node long, parity binary")
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) whose parity bitmaps allow a link: sets link if 7 times their difference is within their sizes."""
+    known = nodes.filter("node is not null").select("node", F.struct(F.col("n_shingles").alias("n"), "parity").alias("set")).dropDuplicates(["node"])
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = zip(batch["n"], batch["x"], batch["y"], strict=True)
+            yield batch.loc[[7 * least_difference(x, y) <= n for n, x, y in rows], ["a", "b"]]
 
-    return docs.mapInPandas(describe, "doc_id long, n_shingles long, node long")
+    left = pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+    full = left.join(known.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+    return full.select("a", "b", F.expr("x.n + y.n").alias("n"), "x.parity", F.col("y.parity").alias("y")).withColumnRenamed("parity", "x").mapInPandas(near, "a long, b long")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -120,7 +154,8 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with their exact ``overlap`` and ``together`` (union size)."""
+    """``pairs`` (``a``, ``b``) that may link, with their exact ``overlap`` and ``together`` (union size)."""
+    pairs = cut_lineage(_possible(pairs, nodes))
     sets = _sets_of(docs, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
 
     def overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
