@@ -60,6 +60,25 @@ def map_points(filtered: DataFrame) -> DataFrame:
     return filtered.select("latitude", "longitude").na.drop()
 
 
+def map_pyramid(rows: DataFrame, levels: Sequence[int] = range(11)) -> DataFrame:
+    """Sightings per map cell and common name at every zoom level.
+
+    Level n has square cells of 360 / 2**n degrees.  Rows are counted once at
+    the finest level; coarser cells add up those counts, as halving a cell's
+    numbers gives the cell around it.
+    """
+    finest = max(levels)
+    size = 360.0 / 2**finest
+    cell = lambda degrees, edge, n: F.least(F.floor((F.col(degrees) + edge) / size), F.lit(n - 1)).cast("int")
+    on_globe = F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
+    x, y = cell("longitude", 180.0, 2**finest), cell("latitude", 90.0, max(2**finest // 2, 1))
+    fine = rows.where(on_globe).groupBy(x.alias("x"), y.alias("y"), "common_name").agg(F.count(F.lit(1)).alias("n"))
+    zoomed = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright("x", finest - k).alias("cell_x"), F.shiftright("y", finest - k).alias("cell_y")) for k in levels])
+    )
+    return fine.select(zoomed.alias("c"), "common_name", "n").groupBy("c.level", "c.cell_x", "c.cell_y", "common_name").agg(F.sum("n").alias("sightings"))
+
+
 def scatter_points(filtered: DataFrame) -> DataFrame:
     """Temperature, depth and common name of sightings with both measures."""
     return filtered.select("sea_surface_temp", "depth", "common_name").na.drop()

@@ -122,6 +122,11 @@ def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.map_points(facet_filter(spark, tables_dir))
 
 
+def map_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sighting density per map cell at zoom levels 0 to 10."""
+    return D.map_pyramid(dashboard_rows(spark, tables_dir))
+
+
 def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.scatter_points(facet_filter(spark, tables_dir))
 

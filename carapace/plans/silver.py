@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carapace.operators import cleaning as C
+from carapace.operators import history as H
 from carapace.schemas import SILVER_COLUMNS, SILVER_TABLE_SCHEMA
 from carapace.session import new_output_dir, read_table
 from carapace.sources import bronze as B
@@ -284,3 +285,25 @@ def changes_between_runs(files: DataFrame) -> DataFrame:
         "previous_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("added", "removed", "changed", "unchanged")],
     )
+
+
+def _active_snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    # Every run's silver rows of active species, and the run days.
+    files = _files(spark, tables_dir)
+    species = active_species(read_table(spark, tables_dir, "taxa"))
+    rows = clean_rows(files.where(F.col("species_key").isin(species)), keys=("species_key", "ingest_date", "occurrence_id"))
+    return rows, H.run_days(files)
+
+
+def occurrence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each occurrence, kept as a table next to the rejected files."""
+    out = new_output_dir(spark, "history")
+    rows, days = _active_snapshots(spark, tables_dir)
+    H.occurrence_versions(rows, days).write.parquet(f"{out}/versions")
+    B.rejected_files(_files(spark, tables_dir)).write.parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/versions")
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published months whose count a later weekly run changed."""
+    return H.report_revisions(*_active_snapshots(spark, tables_dir))

@@ -1,18 +1,13 @@
 """Incremental silver: merge bronze chunk files into silver as they land.
 
-A file stream over the bronze root feeds ``foreachBatch``.  Each micro-batch
-is parsed and cleaned like the batch silver job, then merged into the target
-by (species_key, occurrence_id): the version from the latest run day wins,
-ties broken by the same ordering as the batch deduplication.  Because the
-winner is a commutative choice, the result does not depend on the order in
-which files arrive.
-
-The target is Parquet partitioned by ``species_key`` and a hash bucket of the
-occurrence id.  A batch rewrites only the buckets it touches: the old rows of
-those buckets are read, merged with the batch, cut from their lineage with a
-reliable checkpoint and written back with dynamic partition overwrite.  A
-batch that is replayed after a failure merges to the same result, and the
-stream's checkpoint makes a restart resume after the last committed batch.
+A file stream over the bronze root feeds ``foreachBatch``.  Each micro-batch is
+parsed and cleaned like the batch silver job and adds its best rows to the
+target, in a folder of its own.  Nothing that an earlier batch wrote is touched,
+so a crash loses no row, and a batch that is replayed replaces only itself.
+
+Readers pick the newest version of each (species_key, occurrence_id): that of
+the latest run day, ties broken by the same ordering as the batch
+deduplication.  The order in which files arrive makes no difference.
 """
 
 from __future__ import annotations
@@ -23,16 +18,12 @@ from pyspark.sql import types as T
 
 from carapace.operators.cleaning import DEDUP_ORDER, required_fields, silver_project
 from carapace.schemas import SILVER_TABLE_SCHEMA
-from carapace.session import path_exists, shared_dir
+from carapace.session import path_exists
 from carapace.sources import bronze as B
 
-DEFAULT_BUCKETS = 64
 _PATH_SHAPE = r"([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$"
 
-TARGET_SCHEMA = T.StructType(
-    list(SILVER_TABLE_SCHEMA.fields)
-    + [T.StructField("ingest_date", T.DateType(), True), T.StructField("bucket", T.IntegerType(), True)]
-)
+TARGET_SCHEMA = T.StructType([*SILVER_TABLE_SCHEMA.fields, T.StructField("ingest_date", T.DateType(), True)])
 
 
 def bronze_file_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -76,37 +67,11 @@ def best_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def batch_candidates(files: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Typed, located, per-key best rows of one batch of files, with their bucket."""
-    typed = required_fields(silver_project(B.bronze_records(files)))
-    best = best_versions(typed)
-    return best.withColumn("bucket", F.pmod(F.xxhash64("occurrence_id"), F.lit(buckets)).cast("int"))
-
-
-def merge_batch(
-    spark: SparkSession, files: DataFrame, target: str, rejects: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge one batch of files into the target table and record its rejects."""
+def merge_batch(files: DataFrame, target: str, rejects: str, batch_id: int) -> None:
+    """Add one batch of files to the target table and record its rejects."""
     B.rejected_files(files).write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
-    cand = batch_candidates(files, buckets)
-    cols = [f.name for f in TARGET_SCHEMA.fields]
-    if path_exists(spark, target):
-        touched = cand.select("species_key", "bucket").distinct()
-        old = spark.read.schema(TARGET_SCHEMA).parquet(target).join(touched, ["species_key", "bucket"], "left_semi")
-        merged = best_versions(old.select(*cols).unionByName(cand.select(*cols)).drop("bucket"))
-        merged = merged.withColumn("bucket", F.pmod(F.xxhash64("occurrence_id"), F.lit(buckets)).cast("int"))
-    else:
-        merged = cand
-    # The merged rows read the target; materialise them before overwriting it.
-    shared_dir(spark)
-    merged = merged.select(*cols).checkpoint(eager=True)
-    (
-        merged.repartition("species_key", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("species_key", "bucket")
-        .parquet(target)
-    )
+    typed = required_fields(silver_project(B.bronze_records(files)))
+    best_versions(typed).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
 def start_upsert(
@@ -115,7 +80,6 @@ def start_upsert(
     target: str,
     checkpoint: str,
     rejects: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
 ):
@@ -127,7 +91,7 @@ def start_upsert(
     rejects = rejects or f"{target}_rejects"
     stream = bronze_file_stream(spark, bronze_root, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: merge_batch(df.sparkSession, df, target, rejects, batch_id, buckets)
+        lambda df, batch_id: merge_batch(df, target, rejects, batch_id)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -135,7 +99,7 @@ def start_upsert(
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The upserted silver table: species_key, twelve columns and ingest_date."""
-    cols = [f.name for f in TARGET_SCHEMA.fields if f.name != "bucket"]
     if not path_exists(spark, target):
-        return spark.createDataFrame([], TARGET_SCHEMA).select(*cols)
-    return spark.read.schema(TARGET_SCHEMA).parquet(target).select(*cols)
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    stored = spark.read.schema(TARGET_SCHEMA).parquet(target)
+    return best_versions(stored).select(*[f.name for f in TARGET_SCHEMA.fields])
