@@ -7,12 +7,14 @@ first ``n - ceil(0.75 n) + 1`` shingles of any common order, and with rare
 shingles first, passages that many documents share never bring them together.
 
 Answers are derived from similar sets instead of comparing all pairs of a
-list.  Every index list has a pivot, its smallest set, to which members are
-compared first.  Members that link to it need no comparison among themselves.
-For the others, the distances to the pivot bound the distance to each other,
-since Jaccard distance is a metric: list entries whose distances to the pivot
-differ by more than a quarter are skipped.  What is left is compared exactly,
-so no link between different groups is lost.
+list.  Every index list has a pivot, the set whose shingles are the most
+common, as those of an original are among its copies.  Members are compared to
+it first, which tells what each of them lacks and adds.  Members that link to
+the pivot need no comparison among themselves.  For any others, two sets agree
+beyond the pivot only in what both lack and what both add.  So they can link
+only if they lack enough, or if they share additions, and those are found
+through an index of the additions alone.  What is left is compared exactly, so
+no link between different groups is lost.
 
 Before whole sets are fetched, small parity bitmaps are compared.  Every
 shingle flips one bit, so two bitmaps differ in no more bits than the sets
@@ -36,6 +38,10 @@ from carapace.session import cut_lineage, read_table
 SLOTS = 1 << 18
 #: Up to this many ids select documents by broadcast, more by a shuffled join.
 BROADCAST_IDS = 500_000
+#: Sets link if this many times their difference is within the sum of their sizes: a similarity of 3/4.
+LINK = 7
+#: The same for sets that are related to a pivot, linked or not: a similarity of 1/2.
+RELATED = 3
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -60,12 +66,12 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _index(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``shingle``, ``node`` and set size ``n`` of each set's rarest shingles."""
+    """``shingle``, ``node``, set size ``n`` and mean frequency ``common`` of each set's rarest shingles."""
     known = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, (1 << 24) - 1).astype(np.uint64))
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: list[tuple[np.ndarray, int]] = []
+            out: list[tuple[np.ndarray, int, int, float]] = []
             held = 0
             for shingles in shingle_sets(batch["text"].tolist()):
                 n = len(shingles)
@@ -74,7 +80,7 @@ def _index(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 order = (known.value[_slot(shingles)] << np.uint64(40)) | (shingles >> np.uint64(24))
                 last = n - (3 * n + 3) // 4
                 picked = shingles[order <= np.partition(order, last)[last]]
-                out.append((picked, set_id(shingles), n))
+                out.append((picked, set_id(shingles), n, float(known.value[_slot(picked)].mean())))
                 held += len(picked)
                 if held > 200_000:
                     yield _rows(out)
@@ -82,16 +88,18 @@ def _index(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             if out:
                 yield _rows(out)
 
-    return docs.select("text").mapInPandas(rarest, "shingle long, node long, n int")
+    return docs.select("text").mapInPandas(rarest, "shingle long, node long, n int, common double")
 
 
 def _rows(found: list) -> pd.DataFrame:
-    lengths = [len(x) for x, _, _ in found]
+    picked, node, n, common = zip(*found, strict=True)
+    lengths = [len(x) for x in picked]
     return pd.DataFrame(
         {
-            "shingle": np.concatenate([x for x, _, _ in found]).view(np.int64),
-            "node": np.repeat(np.array([i for _, i, _ in found], dtype=np.int64), lengths),
-            "n": np.repeat(np.array([n for _, _, n in found], dtype=np.int32), lengths),
+            "shingle": np.concatenate(picked).view(np.int64),
+            "node": np.repeat(np.array(node, dtype=np.int64), lengths),
+            "n": np.repeat(np.array(n, dtype=np.int32), lengths),
+            "common": np.repeat(np.array(common), lengths),
         }
     )
 
@@ -124,14 +132,14 @@ def _nodes(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(describe, "doc_id long, n_shingles long, node long, parity binary")
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) whose parity bitmaps allow a link: sets link if 7 times their difference is within their sizes."""
+def _possible(pairs: DataFrame, nodes: DataFrame, times: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) of which, by their parity bitmaps, ``times`` the difference may be within the sum of their sizes."""
     known = nodes.filter("node is not null").select("node", F.struct(F.col("n_shingles").alias("n"), "parity").alias("set")).dropDuplicates(["node"])
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = zip(batch["n"], batch["x"], batch["y"], strict=True)
-            yield batch.loc[[7 * least_difference(x, y) <= n for n, x, y in rows], ["a", "b"]]
+            yield batch.loc[[times * least_difference(x, y) <= n for n, x, y in rows], ["a", "b"]]
 
     left = pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
     full = left.join(known.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
@@ -153,9 +161,13 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.select("text").mapInPandas(whole, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) that may link, with their exact ``overlap`` and ``together`` (union size)."""
-    pairs = cut_lineage(_possible(pairs, nodes))
+def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, times: int = LINK) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that are not too far apart, compared exactly.
+
+    ``n`` is the size of ``a``, ``removed`` counts what only ``b`` holds, and
+    ``added`` lists what only ``a`` holds.
+    """
+    pairs = cut_lineage(_possible(pairs, nodes, times))
     sets = _sets_of(docs, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
 
     def overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,13 +175,65 @@ def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
             rows = []
             for x, y in zip(batch["left"], batch["right"], strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                rows.append((both, len(x) + len(y) - both))
-            yield batch[["a", "b"]].assign(overlap=[r[0] for r in rows], together=[r[1] for r in rows])
+                added = np.setdiff1d(x, y, assume_unique=True).view(np.int64)
+                rows.append((len(x), len(y) - len(x) + len(added), added))
+            n, removed, added = zip(*rows, strict=True) if rows else ((), (), ())
+            yield batch[["a", "b"]].assign(n=n, removed=removed, added=added)
 
     left = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
     full = left.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-    return full.select("a", "b", "left", "right").mapInPandas(overlap, "a long, b long, overlap long, together long")
+    return full.select("a", "b", "left", "right").mapInPandas(overlap, "a long, b long, n long, removed long, added array<long>")
+
+
+def _related(tested: DataFrame, groups: DataFrame) -> DataFrame:
+    """What is known of each ``node`` from its pivot ``near``; pivots are their own.
+
+    With ``cost``, 7 times the distance to the pivot less the set's size, two
+    sets of one pivot link if their costs add up to no more than 14 times the
+    number of shingles that both lack or both add.
+    """
+    own = tested.groupBy(F.col("b").alias("a")).agg(F.max(F.expr("n + removed - size(added)")).alias("n"))
+    own = own.select("a", F.col("a").alias("near"), "n", F.lit(0).cast("long").alias("removed"), F.array().cast("array<long>").alias("added"))
+    others = tested.join(own, "a", "left_anti").select("a", F.col("b").alias("near"), "n", "removed", "added")
+    known = own.union(others).withColumnRenamed("a", "node").join(groups, "node", "left")
+    return known.select("node", "near", "removed", "added", F.expr(f"{LINK} * (size(added) + removed) - n").alias("cost"), F.coalesce("component", "node").alias("component"))
+
+
+def _apart(index: DataFrame, groups: DataFrame, related: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that share rare shingles and may link without common additions to one pivot."""
+    placed = index.join(groups, "node", "left").join(related.drop("component"), "node", "left")
+    placed = cut_lineage(placed.withColumn("component", F.coalesce("component", "node")))
+    # Where a list has one pivot, most members are too far from it to link with any other.
+    lists = placed.groupBy("shingle").agg(
+        F.expr("count(near) = count(1) and min(near) = max(near)").alias("alike"), F.min(F.expr("cost - 14 * removed")).alias("least")
+    )
+    placed = placed.join(lists, "shingle").filter("not alike or cost + least <= 0").drop("alike", "least")
+    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    placed = cut_lineage(placed.join(split.select("shingle"), "shingle"))
+    x, y = placed.alias("x"), placed.alias("y")
+    apart = (
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") != F.col("y.component"))
+        & F.expr("(x.n, x.node) < (y.n, y.node) and 4 * x.n >= 3 * y.n")
+        & ~F.expr("coalesce(x.near = y.near and x.cost + y.cost > 14 * least(x.removed, y.removed), false)")
+    )
+    # Beyond their rarest shingles, two sets share no more than the rest of the larger one.
+    met = x.join(y, apart).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    met = met.agg(F.count(F.lit(1)).alias("met"), F.first("x.n").alias("p"), F.first("y.n").alias("q"))
+    return met.filter("7 * (met + (3 * greatest(p, q) + 3) div 4 - 1) >= 3 * (p + q)").select("a", "b")
+
+
+def _adding_alike(related: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that add enough of the same shingles to one pivot to link."""
+    added = related.select("near", "node", "component", "removed", "cost", F.size("added").alias("adds"), F.explode("added").alias("shingle"))
+    split = added.groupBy("near", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    added = cut_lineage(added.join(split.select("near", "shingle"), ["near", "shingle"]))
+    x, y = added.alias("x"), added.alias("y")
+    same = F.expr("x.near = y.near and x.shingle = y.shingle and x.component != y.component and x.node < y.node")
+    near = F.expr("x.cost + y.cost <= 14 * (least(x.removed, y.removed) + least(x.adds, y.adds))")
+    met = x.join(y, same & near).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    met = met.agg(F.count(F.lit(1)).alias("both"), F.first(F.expr("x.cost + y.cost - 14 * least(x.removed, y.removed)")).alias("needed"))
+    return met.filter("needed <= 14 * both").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,39 +250,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _index(docs, _frequencies(docs))
         .withColumns({"least": F.min("node").over(listed), "most": F.max("node").over(listed)})
         .filter("least < most")
-        .select("shingle", "node", "n", F.min(F.struct("n", "node")).over(listed).alias("pivot"))
+        .select("shingle", "node", "n", F.max(F.struct("common", "node", "n")).over(listed).alias("pivot"))
     )
     index = cut_lineage(shared.distinct())
 
     # First each set against the pivot it meets in most lists.
-    met = index.filter("node != pivot.node and 4 * pivot.n >= 3 * n").groupBy("node", "pivot").count()
+    met = index.filter("node != pivot.node and 4 * least(n, pivot.n) >= 3 * greatest(n, pivot.n)").groupBy("node", "pivot").count()
     first = met.groupBy("node").agg(F.max(F.struct("count", "pivot")).alias("m")).select(F.col("node").alias("a"), F.col("m.pivot.node").alias("b"))
-    tested = cut_lineage(_compare(cut_lineage(first), docs, nodes))
-    linked = F.expr("100 * overlap >= 75 * together")
+    tested = cut_lineage(_compare(cut_lineage(first), docs, nodes, RELATED))
+    linked = F.expr(f"{LINK} * (size(added) + removed) <= 2 * n + removed - size(added)")
     groups = connected_components(tested.filter(linked))
 
-    # Then what shares a list but no group, unless the distances to a common pivot rule it out.
-    placed = (
-        index.select("shingle", "node", "n")
-        .join(groups, "node", "left")
-        .join(tested.select(F.col("a").alias("node"), F.col("b").alias("near"), F.expr("1 - overlap / together").alias("far")), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = cut_lineage(placed.join(split.select("shingle"), "shingle"))
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.component") != F.col("y.component"))
-        & F.expr("(x.n, x.node) < (y.n, y.node) and 4 * x.n >= 3 * y.n")
-        & ~F.expr("coalesce(x.near = y.near and abs(x.far - y.far) > 0.2500001, false)")
-        & ~F.expr("coalesce(x.near = y.node or y.near = x.node, false)")
-    )
-    # Beyond their rarest shingles, two sets share no more than the rest of the larger one.
-    met = x.join(y, apart).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    met = met.agg(F.count(F.lit(1)).alias("met"), F.first("x.n").alias("p"), F.first("y.n").alias("q"))
-    rest = cut_lineage(met.filter("7 * (met + (3 * greatest(p, q) + 3) div 4 - 1) >= 3 * (p + q)").select("a", "b"))
-    links = tested.filter(linked).select("a", "b").union(_compare(rest, docs, nodes).filter(linked).select("a", "b"))
+    # Then what shares a list but no group, unless what is known from a common pivot rules it out.
+    related = cut_lineage(_related(tested, groups))
+    rest = _apart(index.select("shingle", "node", "n"), groups, related.drop("added")).union(_adding_alike(related))
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = tested.filter(linked).select("a", "b").union(_compare(cut_lineage(rest), docs, nodes).filter(linked).select("a", "b"))
     groups = connected_components(links)
 
     member = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
