@@ -40,8 +40,8 @@ SLOTS = 1 << 18
 BROADCAST_IDS = 500_000
 #: Sets link if this many times their difference is within the sum of their sizes: a similarity of 3/4.
 LINK = 7
-#: The same for sets that are related to a pivot, linked or not: a similarity of 1/2.
-RELATED = 3
+#: The same for sets that are related to a pivot, linked or not: a similarity of 1/3.
+RELATED = 2
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -186,7 +186,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, times: int = L
 
 
 def _related(tested: DataFrame, groups: DataFrame) -> DataFrame:
-    """What is known of each ``node`` from its pivot ``near``; pivots are their own.
+    """What is known of each ``node`` from its pivot ``near``; pivots without another are their own.
 
     With ``cost``, 7 times the distance to the pivot less the set's size, two
     sets of one pivot link if their costs add up to no more than 14 times the
@@ -194,8 +194,8 @@ def _related(tested: DataFrame, groups: DataFrame) -> DataFrame:
     """
     own = tested.groupBy(F.col("b").alias("a")).agg(F.max(F.expr("n + removed - size(added)")).alias("n"))
     own = own.select("a", F.col("a").alias("near"), "n", F.lit(0).cast("long").alias("removed"), F.array().cast("array<long>").alias("added"))
-    others = tested.join(own, "a", "left_anti").select("a", F.col("b").alias("near"), "n", "removed", "added")
-    known = own.union(others).withColumnRenamed("a", "node").join(groups, "node", "left")
+    others = tested.select("a", F.col("b").alias("near"), "n", "removed", "added")
+    known = own.join(tested, "a", "left_anti").union(others).withColumnRenamed("a", "node").join(groups, "node", "left")
     return known.select("node", "near", "removed", "added", F.expr(f"{LINK} * (size(added) + removed) - n").alias("cost"), F.coalesce("component", "node").alias("component"))
 
 
@@ -216,6 +216,7 @@ def _apart(index: DataFrame, groups: DataFrame, related: DataFrame) -> DataFrame
         & (F.col("x.component") != F.col("y.component"))
         & F.expr("(x.n, x.node) < (y.n, y.node) and 4 * x.n >= 3 * y.n")
         & ~F.expr("coalesce(x.near = y.near and x.cost + y.cost > 14 * least(x.removed, y.removed), false)")
+        & ~F.expr("coalesce(x.near = y.node, false) or coalesce(y.near = x.node, false)")
     )
     # Beyond their rarest shingles, two sets share no more than the rest of the larger one.
     met = x.join(y, apart).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
