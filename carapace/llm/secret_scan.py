@@ -1,19 +1,22 @@
 """Secrets in free text: known credential shapes, and strings too random to be prose.
 
 Three patterns find credentials by their shape.  Beside them, every long run
-of encoding characters is put through a battery of randomness tests, against
-the null hypothesis that it is ordinary text:
-
-* alphabet: the chi-squared distance from uniform use of the encoding's
-  alphabet is smaller than ordinary text of that length leaves;
-* runs: character classes (digits, upper and lower case) alternate more often;
-* serial correlation: neighbouring characters are no more alike in the
-  alphabet than chance allows, as they are in sequences and paddings.
-
-Each test gives a normal score; their sum gives one p-value per run.  Runs are
-then accepted under a false-discovery rate, separately for each encoding and
-length band, since short strings carry little evidence and are many.  The
-counts behind that control cover the whole corpus.
+of encoding characters is put through a battery of randomness tests.  Each asks
+how much likelier the run is as a random string of its own alphabet than as
+ordinary text:
+
+* alphabet: ordinary text prefers some letters, random strings use all alike;
+* runs: ordinary text seldom changes between digits, marks, upper and lower case;
+* serial correlation: in sequences and paddings, neighbouring characters are
+  the same or next to each other in the alphabet.
+
+The first two together are one model of ordinary text, the third is another.
+A likelihood ratio of r or more has a chance of at most 1 / r under the model it
+is taken against, so the smaller of the two ratios gives the run's p-value,
+whatever its alphabet and length.  Runs are then accepted under a
+false-discovery rate, separately for each encoding and length band, since short
+strings carry little evidence and are many.  The counts behind that control
+cover the whole corpus.
 """
 
 from __future__ import annotations
@@ -38,16 +41,33 @@ CREDENTIALS = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Runs put to the tests: 24 or more characters of hex, base32, base64 or base64url.
-RANDOM_RUN = r"[A-Za-z0-9+/_-]{24,}={0,6}"
+#: Runs put to the tests: this many or more characters of hex, base32, base36, base64 or base64url.
+LEAST_RANDOM = 16
+RANDOM_RUN = rf"[A-Za-z0-9+/_-]{{{LEAST_RANDOM},}}={{0,6}}"
 RANDOM = "random"
 
-#: Per encoding: alphabet size, and how evenly ordinary text uses it (the chance that two characters agree).
-ENCODINGS = {"hex": (16, 0.12), "base32": (32, 0.08), "base64": (64, 0.06)}
-#: The chance that ordinary text changes its character class from one character to the next.
-CLASS_CHANGE = 0.15
+#: Encodings by the size of their alphabet; what fits none of the patterns is base64.
+ENCODINGS = {
+    "hex": (16, "^([0-9a-f]+|[0-9A-F]+)$"),
+    "base32": (32, "^([A-Z2-7]+|[a-z2-7]+)$"),
+    "base36": (36, "^([A-Z0-9]+|[a-z0-9]+)$"),
+    "base64": (64, ""),
+}
+#: How often long words, names and paths use each letter from a to z, and each mark, in thousandths.
+LETTERS = (69, 16, 52, 43, 118, 19, 23, 17, 68, 6, 11, 50, 37, 69, 72, 37, 2, 68, 69, 83, 28, 11, 8, 9, 12, 2)
+MARKS = {"+": 50, "/": 250, "_": 480, "-": 220}
+#: In the same, the chance of a digit, mark, upper-case or lower-case letter after each of these, and at the start.
+CLASS_CHANGES = (
+    (0.691, 0.132, 0.044, 0.133),
+    (0.044, 0.055, 0.126, 0.776),
+    (0.017, 0.092, 0.646, 0.245),
+    (0.008, 0.110, 0.026, 0.855),
+    (0.006, 0.104, 0.221, 0.669),
+)
+#: In sequences and paddings, the chance that a character is the one before, or its neighbour on either side.
+STEP = 0.3
 #: Upper ends of the length bands that are controlled separately; longer runs form the last one.
-BANDS = (32, 48, 64, 128, 512)
+BANDS = (23, 32, 48, 64, 128, 512)
 _FOUND = "array<struct<start:bigint,end:bigint,found:string>>"
 
 
@@ -69,38 +89,40 @@ def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_FOUND))
 
 
-def _score(run: Column) -> Column:
-    return let(F.transform(F.split(run, ""), lambda c: F.ascii(c)), lambda codes: _test(run, codes))
+def _ordinary() -> tuple[list[int], list[float]]:
+    """By character code: the class, and log10 of the character's share of its class."""
+    kinds, shares = [1] * 128, [0.001] * 128
+    for digit in range(10):
+        kinds[48 + digit], shares[48 + digit] = 0, 0.1
+    for mark, share in MARKS.items():
+        shares[ord(mark)] = share / 1000
+    for i, share in enumerate(LETTERS):
+        kinds[65 + i], kinds[97 + i] = 2, 3
+        shares[65 + i] = shares[97 + i] = share / 1000
+    return kinds, [math.log10(x) for x in shares]
+
+
+def _score(found: Column) -> Column:
+    """How much more random than ordinary text a run looks: encoding and log10 of the p-value."""
+    run = F.regexp_replace(found, "=+$", "")
+    return let(run, lambda own: let(F.transform(F.split(own, ""), lambda c: F.ascii(c)), lambda codes: _test(own, codes)))
 
 
 def _test(run: Column, codes: Column) -> Column:
-    """How much more random than ordinary text a run looks: encoding, length and log10 of the p-value."""
-    n = F.length(run).cast("double")
-    encoding = (
-        F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(run.rlike("^([A-Z2-7]+=*|[a-z2-7]+=*)$"), "base32").otherwise("base64")
-    )
-    pick = lambda k: F.element_at(F.create_map(*[F.lit(x) for e, v in ENCODINGS.items() for x in (e, float(v[k]))]), encoding)
-    counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)).cast("double"))
+    kinds, shares = map(F.lit, _ordinary())
+    changes = F.lit([math.log10(x) for row in CLASS_CHANGES for x in row])
+    *small, (largest, (letters, _)) = ENCODINGS.items()
+    encoding, size = F.lit(largest), F.lit(float(letters))
+    for name, (letters, pattern) in reversed(small):
+        encoding, size = F.when(run.rlike(pattern), name).otherwise(encoding), F.when(run.rlike(pattern), float(letters)).otherwise(size)
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-    # Chi-squared against uniform is alphabet / n * sum(count^2) - n, so only the number of agreeing pairs matters.
-    agreeing = total(F.transform(counts, lambda c: c * (c - 1) / 2))
-    pairs, plain = n * (n - 1) / 2, pick(1)
-    alphabet = (pairs * plain - agreeing) / F.sqrt(pairs * plain * (1 - plain) + n * n * n * plain * plain * 0.1)
-    kinds = F.transform(codes, lambda c: F.when(c < 58, 0).when(c < 91, 1).otherwise(2))
-    changed = let(kinds, lambda own: F.transform(own, lambda k, i: k != F.get(own, i + 1)))
-    changes = F.size(F.filter(changed, lambda x: F.coalesce(x, F.lit(False))))
-    runs = (changes - (n - 1) * CLASS_CHANGE) / F.sqrt((n - 1) * CLASS_CHANGE * (1 - CLASS_CHANGE))
-    mean = total(F.transform(codes, lambda c: c.cast("double"))) / n
-
-    def correlation(off: Column) -> Column:
-        spread = total(F.transform(off, lambda x: x * x))
-        lagged = total(F.transform(off, lambda x, i: x * F.coalesce(F.get(off, i + 1), F.lit(0.0))))
-        return F.when(spread > 0, lagged / spread).otherwise(1.0)
-
-    serial = -F.abs(let(let(mean, lambda m: F.transform(codes, lambda c: c - m)), correlation)) * F.sqrt(n)
-    z = (F.least(alphabet, F.lit(6.0)) + F.least(runs, F.lit(9.0)) + F.least(serial + 2, F.lit(0.0)) * 2) / F.sqrt(F.lit(2.0))
-    # Upper tail of the normal distribution, by its asymptotic bound.
-    log_p = F.when(z > 1, -(z * z) / 2 / F.log(F.lit(10.0)) - F.log10(z * 2.5066)).otherwise(F.lit(-0.5))
+    # get() has no element before the first character, which follows the start.
+    before = lambda i: F.coalesce(F.get(kinds, F.get(codes, i - 1)), F.lit(len(CLASS_CHANGES) - 1))
+    text = total(F.transform(codes, lambda c, i: F.get(shares, c) + F.get(changes, before(i) * 4 + F.get(kinds, c))))
+    near = F.size(F.filter(codes, lambda c, i: F.coalesce(F.abs(c - F.get(codes, i - 1)) <= 1, F.lit(False))))
+    n = F.length(run)
+    sequence = near * math.log10(STEP) + (n - near) * (math.log10(1 - 3 * STEP) - F.log10(size))
+    log_p = F.least(F.greatest(text, sequence) + n * F.log10(size), F.lit(0.0))
     return F.struct(encoding.alias("encoding"), log_p.alias("log_p"))
 
 
@@ -124,7 +146,7 @@ def _accepted(runs: DataFrame, rate: float) -> dict[str, float]:
     return {r["stratum"]: r["most"] / 10 for r in held.groupBy("stratum").agg(F.max("step").alias("most")).collect()}
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = 1e-4) -> DataFrame:
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = 0.01) -> DataFrame:
     """Credential spans of every document: the id as ``doc_id``, and ``spans``.
 
     ``spans`` is an array<struct<start, order, kind, end>> in order of start and
@@ -136,7 +158,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     tested = F.transform(
-        _spans(text, RANDOM_RUN, 0, 24),
+        _spans(text, RANDOM_RUN, 0, LEAST_RANDOM),
         lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), _band(r["found"]).alias("band"), _score(r["found"]).alias("score")),
     )
     found = [
@@ -147,14 +169,15 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for order, (kind, pattern, group, least) in enumerate(CREDENTIALS)
     ]
     scanned = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), F.concat(*found).alias("shaped"), tested.alias("tested")))
+    untouched = F.filter("tested", lambda r: ~F.exists("shaped", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    scanned = scanned.withColumn("tested", untouched)
     stratum = lambda r: F.concat_ws(":", r["score"]["encoding"], r["band"])
     runs = scanned.select(F.explode("tested").alias("r"))
     limits = _accepted(runs.select(stratum(F.col("r")).alias("stratum"), "r.score.log_p"), rate)
     limit_of = F.create_map(*[F.lit(x) for item in (limits or {"": 0.0}).items() for x in item])
     added = F.filter(
         "tested",
-        lambda r: (F.ceil(r["score"]["log_p"] * 10) / 10 <= F.try_element_at(limit_of, stratum(r)))
-        & ~F.exists("shaped", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])),
+        lambda r: F.ceil(r["score"]["log_p"] * 10) / 10 <= F.try_element_at(limit_of, stratum(r)),
     )
     added = F.transform(
         added, lambda r: F.struct(r["start"].alias("start"), F.lit(len(CREDENTIALS)).alias("order"), F.lit(RANDOM).alias("kind"), r["end"].alias("end"))
