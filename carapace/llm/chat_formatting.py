@@ -87,69 +87,67 @@ def read_turns(transcript: Column) -> Column:
     )
 
 
-def expand_examples(formatted: DataFrame, *keep: str) -> DataFrame:
-    """One row per example: ``conv_id``, ``turn``, ``prompt_chars``, ``reply`` (unescaped), and columns ``keep``.
+def _rendered(formatted: DataFrame) -> DataFrame:
+    """Like :func:`render`, with the ``rest`` of the transcript after the last example.
 
-    A conversation without a trained turn has one row with NULL ``turn``.
+    A conversation without a trained turn has one row with NULL ``turn``, and
+    all of it is ``rest``.
     """
-    replies = let(
-        F.split("transcript", TURN_END, -1),
-        lambda parts: F.transform(
-            "examples",
-            lambda e: F.struct(
-                e["turn"].alias("turn"),
-                e["prompt_chars"].alias("prompt_chars"),
-                unescape(F.right(F.get(parts, e["turn"]), e["reply_chars"])).alias("reply"),
-            ),
-        ),
+    text, start, length = F.col("transcript"), F.col("e.prompt_chars").cast("int"), F.col("e.reply_chars").cast("int")
+    last = F.col("at").isNull() | (F.col("at") + 1 == F.col("n_examples"))
+    placed = formatted.select("conv_id", "transcript", F.size("examples").alias("n_examples"), F.posexplode_outer("examples").alias("at", "e"))
+    return placed.select(
+        "conv_id",
+        "e.turn",
+        text.substr(F.lit(1), start).alias("prompt"),
+        text.substr(start + 1, length).alias("reply"),
+        F.when(last, text.substr(F.coalesce(start + length, F.lit(0)) + 1, F.length(text))).alias("rest"),
     )
-    return formatted.select("conv_id", *keep, F.explode_outer(replies).alias("e")).select("conv_id", *keep, "e.*")
 
 
 def render(formatted: DataFrame) -> DataFrame:
     """The examples in full: ``conv_id``, ``turn``, ``prompt`` and ``reply`` as the model sees them."""
-    e = F.explode("examples").alias("e")
-    text, start = F.col("transcript"), F.col("e.prompt_chars").cast("int")
-    return formatted.select("conv_id", "transcript", e).select(
-        "conv_id",
-        "e.turn",
-        text.substr(F.lit(1), start).alias("prompt"),
-        text.substr(start + 1, F.col("e.reply_chars").cast("int")).alias("reply"),
-    )
+    return _rendered(formatted).filter("turn is not null").drop("rest")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, what its formatted output holds, read back from that output.
+    """Per conversation, what its examples hold, read back from their full texts.
 
-    ``turns_sha256`` covers role and text of all turns, ``loss_chars`` and
-    ``loss_sha256`` the text under the loss mask of all examples, and
-    ``formatted_chars`` is the transcript's length.
+    ``formatted_chars`` adds up prompts and replies of all examples, so a turn
+    counts once for each example it is part of.  ``loss_chars`` and
+    ``loss_sha256`` cover the text under the loss mask of all examples.
+    ``turns_sha256`` covers role and text of all turns: those of the last
+    example, which holds all earlier ones, and those that follow it.
     """
-    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    formatted = (
-        format_conversations(turns)
-        .withColumn("turns", read_turns(F.col("transcript")))
-        .withColumn(
-            "digest",
-            F.struct(
-                F.size("turns").cast("long").alias("n_turns"),
-                F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
-                F.length("transcript").cast("long").alias("formatted_chars"),
-            ),
-        )
+    whole = F.concat(F.coalesce("prompt", F.lit("")), F.coalesce("reply", F.lit("")), "rest")
+    said = lambda read: F.transform(read, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    digest = let(
+        read_turns(whole),
+        lambda read: F.struct(F.size(read).cast("long").alias("n_turns"), F.sha2(F.array_join(said(read), ""), 256).alias("turns_sha256")),
+    )
+    examples = _rendered(format_conversations(turns)).select(
+        "conv_id",
+        "turn",
+        unescape(F.col("reply")).alias("reply"),
+        F.coalesce(F.length("prompt") + F.length("reply"), F.lit(0)).cast("long").alias("chars"),
+        F.when(F.col("rest").isNotNull(), digest).alias("digest"),
     )
     loss = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("turn", "reply"))), lambda e: e["reply"]), "")
     return (
-        expand_examples(formatted, "digest")
-        .groupBy("conv_id")
-        .agg(F.first("digest").alias("digest"), loss.alias("loss"), F.count("turn").alias("n_examples"))
+        examples.groupBy("conv_id")
+        .agg(
+            F.first("digest", ignorenulls=True).alias("digest"),
+            loss.alias("loss"),
+            F.sum("chars").alias("formatted_chars"),
+            F.count("turn").alias("n_examples"),
+        )
         .select(
             "conv_id",
             "digest.n_turns",
             "digest.turns_sha256",
             F.length("loss").cast("long").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
-            "digest.formatted_chars",
+            "formatted_chars",
             "n_examples",
         )
     )
