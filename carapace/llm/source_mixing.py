@@ -91,6 +91,5 @@ def mix_sources(
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training mixture of all documents: which are read, how often and in what order, with small sources lifted."""
-    docs = read_table(spark, tables_dir, "documents")
-    return mix_sources(docs).select("doc_id", "source", "lang", F.octet_length("text").alias("n_bytes"))
+    """The training mixture of all documents, in reading order, with small sources lifted."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))
