@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carapace.functions.json import is_object, member_text, parse_json_array
+from carapace.functions.json import record_array
 from carapace.functions.paths import DEFAULT_CHUNK_SIZE, chunk_number, chunk_path
 from carapace.schemas import BRONZE_FIELDS
 
@@ -142,8 +142,8 @@ def read_bronze_folder(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def with_parsed_body(files: DataFrame) -> DataFrame:
-    """Add ``elems``: the array of a body that is a whole JSON array, else NULL."""
-    return files.withColumn("elems", parse_json_array("body"))
+    """Add ``elems``: the records of a body that is a whole JSON array, else NULL."""
+    return files.withColumn("elems", record_array("body", BRONZE_FIELDS))
 
 
 def bronze_records(files: DataFrame) -> DataFrame:
@@ -151,18 +151,18 @@ def bronze_records(files: DataFrame) -> DataFrame:
 
     Columns: file_path, species_key, ingest_date, position and the twelve
     source members.  A string member gives its value, a number or boolean its
-    text, null or absence NULL.  Other members are ignored.
+    text as written, null or absence NULL.  Other members are ignored.
     """
-    parsed = with_parsed_body(files).where(F.col("elems").isNotNull())
-    exploded = parsed.select(
-        "file_path", "species_key", "ingest_date", F.posexplode("elems").alias("position", "elem")
-    ).where(is_object("elem"))
+    # The outer form: for the plain one, the optimizer adds a filter that parses again.
+    exploded = with_parsed_body(files).select(
+        "file_path", "species_key", "ingest_date", F.posexplode_outer("elems").alias("position", "elem")
+    ).where(F.col("elem").isNotNull())
     return exploded.select(
         "file_path",
         "species_key",
         "ingest_date",
         F.col("position").cast("int").alias("position"),
-        *[member_text("elem", m).alias(m) for m in BRONZE_FIELDS],
+        "elem.*",
     )
 
 

@@ -39,8 +39,9 @@ def json_records(pages: DataFrame) -> DataFrame:
     """One row per record of every usable recorded page, retries included."""
     return (
         page_results(pages)
-        .where(F.col("results").isNotNull())
-        .select("request_id", F.posexplode("results").alias("position", "elem"))
+        # The outer form: for the plain one, the optimizer adds a filter that parses again.
+        .select("request_id", F.posexplode_outer("results").alias("position", "elem"))
+        .where(F.col("elem").isNotNull())
         .select(
             "request_id",
             F.col("position").cast("int").alias("position"),
