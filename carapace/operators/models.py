@@ -18,6 +18,9 @@ from carapace.functions.dates import date_parts, month_start, safe_date
 from carapace.operators.positions import with_global_position
 from carapace.schemas import REPORT_COLUMNS, REPORT_KEYS, STAGING_COLUMNS
 
+#: Catalog database of the published models.
+MODEL_DATABASE = "sightings"
+
 
 def staging_model(occurrences: DataFrame) -> DataFrame:
     """Located occurrences with the event date parsed and split into year and month.
@@ -102,18 +105,28 @@ def build_models(occurrences: DataFrame, rules: Sequence = BASIN_RULES) -> dict[
     return {"staging": staging, "facts": facts, "report": report}
 
 
-def publish_models(models: dict[str, DataFrame], prefix: str = "") -> dict[str, str]:
-    """Register the models as temporary views for SQL readers; returns view names.
+def publish_models(
+    occurrences: DataFrame, folder: str, database: str = MODEL_DATABASE, rules: Sequence = BASIN_RULES
+) -> dict[str, DataFrame]:
+    """Rebuild staging, facts and report as catalog tables that any session can read by name.
 
-    Views are re-registered on every call, so they always reflect the current
-    definition of the source.
+    Each model is built from the stored one before it.  The data go to ``folder``,
+    a new one for every run: a name changes to the new data when they are whole,
+    and queries already reading the old data can finish.
     """
-    names = {}
-    for key, df in models.items():
-        view = f"{prefix}{key}"
-        df.createOrReplaceTempView(view)
-        names[key] = view
-    return names
+    spark = occurrences.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def publish(name: str, model: DataFrame) -> DataFrame:
+        model.write.parquet(f"{folder}/{name}")
+        schema = spark.read.parquet(f"{folder}/{name}").schema
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        return spark.catalog.createTable(f"{database}.{name}", f"{folder}/{name}", "parquet", schema)
+
+    staging = publish("staging", staging_model(occurrences))
+    facts = publish("facts", fact_sightings(staging, rules))
+    report = publish("report", monthly_report(facts))
+    return {"staging": staging, "facts": facts, "report": report}
 
 
 def report_sorted(report: DataFrame) -> DataFrame:

@@ -109,17 +109,48 @@ def stl_decompose(
             }
         )
 
-    spark = report.sparkSession
-    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return (
         _keyed(report)
         .select(*SERIES_KEYS, "year", "month", "sighting_count")
-        .repartition(slots, *SERIES_KEYS)
+        .repartition(_slots(report), *SERIES_KEYS)
         .groupBy(*SERIES_KEYS)
         .applyInPandas(decompose, schema=_COMPONENT_SCHEMA)
     )
 
 
+def decompose_arrays(
+    sites: DataFrame, key: str, values: str, params: STLParams = STLParams(), min_values: int = MIN_ROWS
+) -> DataFrame:
+    """Trend, seasonal and residual of series that are stored as one array per row.
+
+    NULL and NaN elements are left out and the others numbered from 0; a series with
+    fewer than ``min_values`` left has no rows.  ``key`` identifies a series.
+    """
+    series = sites.select(key, F.filter(values, lambda v: v.isNotNull() & ~F.isnan(v)).alias("y")).where(
+        F.size("y") >= min_values
+    )
+
+    def decompose(batches):
+        for batch in batches:
+            for site, y in zip(batch[key], batch["y"]):
+                trend, seasonal, resid = stl(y, params)
+                position = np.arange(len(y), dtype="int32")
+                yield pd.DataFrame(
+                    {key: site, "position": position, "observed": y, "trend": trend, "seasonal": seasonal, "residual": resid}
+                )
+
+    # The work is CPU-bound on little data, which would fill one or two tasks.
+    schema = f"{key} {sites.schema[key].dataType.simpleString()}, position int, " + ", ".join(
+        f"{c} double" for c in ("observed", "trend", "seasonal", "residual")
+    )
+    return series.repartition(_slots(sites)).mapInPandas(decompose, schema)
+
+
+def _slots(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 _COMPONENT_DTYPES = {
     "ocean_basin": object,
     "scientific_name": object,

@@ -63,7 +63,11 @@ def dashboard_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Located occurrences with common name and filled life stage."""
+    """Located occurrences with common name and filled life stage, cached for the panels of one refresh."""
+    return DashboardRefresh(spark, tables_dir).rows
+
+
+def _located_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dashboard_rows(read_table(spark, tables_dir, "occurrences"))
 
 
@@ -78,7 +82,7 @@ class DashboardRefresh:
         common_names: Sequence[str] | None = None,
         life_stages: Sequence[str] | None = None,
     ):
-        self.rows = dashboard_rows(spark, tables_dir).cache()
+        self.rows = _located_rows(spark, tables_dir).cache()
         self.filtered = D.facet_filter(self.rows, common_names, life_stages)
 
     def panels(self) -> dict[str, DataFrame]:
@@ -99,7 +103,7 @@ class DashboardRefresh:
 
 def facet_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept by the default facet selection (every value of each facet)."""
-    return D.facet_filter(dashboard_rows(spark, tables_dir))
+    return D.facet_filter(_located_rows(spark, tables_dir))
 
 
 def common_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sighting density per map cell at zoom levels 0 to 10."""
-    return D.map_pyramid(dashboard_rows(spark, tables_dir))
+    return D.map_pyramid(_located_rows(spark, tables_dir))
 
 
 def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,12 +152,12 @@ def life_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facet_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.facet_options(dashboard_rows(spark, tables_dir))
+    return D.facet_options(_located_rows(spark, tables_dir))
 
 
 def approx_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.approx_summary_stats(dashboard_rows(spark, tables_dir))
+    return D.approx_summary_stats(_located_rows(spark, tables_dir))
 
 
 def env_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.env_quantiles(dashboard_rows(spark, tables_dir))
+    return D.env_quantiles(_located_rows(spark, tables_dir))

@@ -1,7 +1,7 @@
 """Model jobs over the warehouse occurrence table.
 
 ``model_build`` rebuilds staging, facts and the monthly report from the
-source on every call and publishes them as views; the other functions return
+source on every call and publishes them as tables; the other functions return
 one model or one of its building blocks.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from carapace.functions import dates as DT
 from carapace.functions.basin import ocean_basin as basin_label
 from carapace.operators import models as M
-from carapace.session import read_table
+from carapace.session import new_output_dir, read_table
+from carapace.sources.silver import species_parts
 
 OCCURRENCES = "occurrences"
 
@@ -135,10 +136,8 @@ def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and publish staging, facts and report as views; return the report."""
-    models = M.build_models(occurrences(spark, tables_dir))
-    views = M.publish_models(models)
-    return spark.table(views["report"])
+    """Build staging, facts and report and publish them in the catalog; return the report."""
+    return M.publish_models(occurrences(spark, tables_dir), new_output_dir(spark, "models"))["report"]
 
 
 def safe_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,15 +180,5 @@ def basin_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_species(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The occurrence table rebuilt by appending its per-species parts.
-
-    Reading the table once and splitting it by a partition-aware filter per
-    species would rescan it per species; a single scan already is the bag
-    union of the parts, so the parts are formed lazily and appended with
-    ``unionByName`` over the distinct species keys, each part a pruned filter
-    of the same scan.
-    """
-    from carapace.sources.silver import append_species_parts
-
-    occ = occurrences(spark, tables_dir)
-    return append_species_parts(occ)
+    """The parts of all species as one table, repeated rows and shared ids included."""
+    return species_parts(occurrences(spark, tables_dir))

@@ -63,10 +63,8 @@ def run_pipeline(
     silver = SI.run_silver(spark, files, species, f"{out_root}/silver", day)
     loaded = SI.load_warehouse(spark, f"{out_root}/silver", species, f"{out_root}/warehouse/occurrences")
 
-    models = M.build_models(loaded)
-    M.publish_models(models)
-    models["report"].write.parquet(f"{out_root}/models/report")
-    report = spark.read.parquet(f"{out_root}/models/report")
+    models = M.publish_models(loaded, f"{out_root}/models")
+    report = models["report"]
 
     Q.quality_checks(models["facts"], report).write.parquet(f"{out_root}/checks")
     checks = spark.read.parquet(f"{out_root}/checks")

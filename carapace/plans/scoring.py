@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carapace.operators import series as S
 from carapace.operators.stl import STLParams
 from carapace.plans.models import MODELS_SQL_PREFIX, monthly_report
-from carapace.session import new_output_dir
+from carapace.session import new_output_dir, read_table, shared_dir
 from carapace.sources import results as R
 
 MODEL_NAME = "STL"
@@ -144,6 +144,11 @@ def stl_decompose(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.stl_decompose(monthly_report(spark, tables_dir))
 
 
+def stl_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of every nesting site's series, in the form other STL programs can be compared with."""
+    return S.decompose_arrays(read_table(spark, tables_dir, "site_series"), "site_id", "monthly_index")
+
+
 def _median_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered = S.series_order(monthly_report(spark, tables_dir))
     return S.residual_flags(S.median_residuals(ordered), scale="sighting_count")
@@ -191,8 +196,9 @@ def anomaly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the report and return the run record appended to the runs table."""
-    run = score_report(spark, monthly_report(spark, tables_dir), new_output_dir(spark, "scoring"))
+    """Score the report and return the record that it appended to the standing runs table."""
+    runs = f"{shared_dir(spark)}/carapace/scoring-runs"
+    run = score_report(spark, monthly_report(spark, tables_dir), new_output_dir(spark, "scoring"), runs)
     return run.run_record
 
 

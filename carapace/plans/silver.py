@@ -53,6 +53,8 @@ class SilverRun:
     rejects: DataFrame
     raw_records: int
     clean_records: int
+    #: Raw and clean records of each species.
+    counts: dict[str, tuple[int, int]]
 
 
 def run_silver(
@@ -70,24 +72,27 @@ def run_silver(
     """
     day_files = B.select_day(files, run_date, only_species)
     raw_obs = Observation("silver_raw")
-    parsed = B.bronze_records(day_files).observe(raw_obs, F.count(F.lit(1)).alias("raw"))
+    targets = [only_species] if only_species else species
+    found = [F.count_if(F.col("species_key") == key).alias(f"n{i}") for i, key in enumerate(targets)]
+    parsed = B.bronze_records(day_files).observe(raw_obs, F.count(F.lit(1)).alias("raw"), *found)
     typed = C.silver_project(parsed)
     clean = C.dedup_occurrences(C.required_fields(typed))
     clean_obs = Observation("silver_clean")
     rows = clean.select(*[f.name for f in SILVER_TABLE_SCHEMA.fields]).observe(
         clean_obs, F.count(F.lit(1)).alias("clean")
     )
-    targets = [only_species] if only_species else species
-    SV.write_silver(spark, rows, silver_root, targets)
+    written = SV.write_silver(spark, rows, silver_root, targets)
     rejects = B.rejected_files(day_files)
     rejects.write.mode("overwrite").parquet(f"{silver_root}/_rejects/{run_date}")
-    raw = int(raw_obs.get.get("raw", 0))
-    kept = int(clean_obs.get.get("clean", 0))
-    print(f"silver {run_date}: {raw} raw records, {kept} clean records")
+    raw_metrics = SV.observed_metrics(raw_obs)
+    raw, kept = int(raw_metrics.get("raw", 0)), int(SV.observed_metrics(clean_obs).get("clean", 0))
+    counts = {key: (int(raw_metrics.get(f"n{i}", 0)), written[key]) for i, key in enumerate(targets)}
+    for key, (n_raw, n_clean) in counts.items():
+        print(f"silver {key} {run_date}: {n_raw} raw records, {n_clean} clean records")
     stored = SV.read_silver(spark, silver_root)
     if only_species:
         stored = stored.where(F.col("species_key") == F.lit(only_species))
-    return SilverRun(run_date, silver_root, stored, rejects, raw, kept)
+    return SilverRun(run_date, silver_root, stored, rejects, raw, kept, counts)
 
 
 def load_warehouse(spark: SparkSession, silver_root: str, species: list[str], table_path: str) -> DataFrame:

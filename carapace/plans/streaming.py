@@ -19,7 +19,8 @@ def land_recorded_files(spark: SparkSession, tables_dir: str) -> str:
     """Write every recorded bronze body to ``<landing>/<file_path>``; return the landing root."""
     root = new_output_dir(spark, "landing")
     files = read_table(spark, tables_dir, "bronze_files")
-    B.write_chunks(spark, files.select("file_path", F.coalesce("body", F.lit("")).alias("body")), root)
+    days = files.select("species_key", "ingest_date").distinct()
+    B.write_chunks(files.select("file_path", F.coalesce("body", F.lit("")).alias("body")), days, root)
     return root
 
 

@@ -1,11 +1,10 @@
 """Bronze: raw JSON chunk files of endpoint records, by species and UTC day.
 
 A chunk file ``species/YYYY/MM/DD/raw_page_NNN.json`` holds a JSON array of
-up to ``chunk_size`` records in their fetch order.  The landing writer builds
-each chunk's body from its records (a bounded group of at most
-``chunk_size``) and lets Spark write one file per chunk; each (species, day)
-folder is replaced as a whole by Spark's overwrite, so a smaller rerun leaves
-no stale chunks.
+up to ``chunk_size`` records in their fetch order.  Each chunk's body is built
+from its records (a bounded group of at most ``chunk_size``) and written by the
+executor that holds it.  Each (species, day) folder is replaced as a whole, so a
+smaller or empty rerun leaves no stale chunks.
 
 The reader turns bodies into one row per record with the twelve source
 members as text.  A body that is not a whole JSON array is rejected as a
@@ -15,12 +14,22 @@ failing its species or the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from carapace.functions.json import record_array
-from carapace.functions.paths import DEFAULT_CHUNK_SIZE, chunk_number, chunk_path
+from carapace.functions.paths import DEFAULT_CHUNK_SIZE, chunk_number, chunk_path, day_folder
 from carapace.schemas import BRONZE_FIELDS
+from carapace.session import path_exists
+from carapace.sources.files import file_system, qualified
+
+# Writes without the marker file that Spark adds to a finished folder.
+_NO_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # file_path, species_key, ingest_date of a landed file, parsed from its path.
 _PATH_SHAPE = r"([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$"
@@ -67,51 +76,75 @@ def chunk_bodies(landed: DataFrame) -> DataFrame:
     )
 
 
-def write_chunks(spark: SparkSession, chunks: DataFrame, bronze_root: str) -> list[str]:
+class _ChunksWritten(WriterCommitMessage):
+    def __init__(self, paths: list[str]):
+        self.paths = paths
+
+
+class _ChunkWriter(DataSourceWriter):
+    """Writes each (path, body) row as one file, on the executor that holds the row."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def write(self, rows: Iterator[Row]) -> _ChunksWritten:
+        store, root = file_system(self.root)
+        paths = []
+        try:
+            for path, body in rows:
+                target = f"{root}/{path}"
+                store.create_dir(target.rpartition("/")[0])
+                # A reader never sees half a chunk, nor two attempts of one task in a file.
+                part = f"{target}.{uuid.uuid4().hex}"
+                with store.open_output_stream(part) as out:
+                    out.write(body.encode())
+                store.move(part, target)
+                paths.append(target)
+        except BaseException:
+            self.abort([_ChunksWritten(paths)])
+            raise
+        return _ChunksWritten(paths)
+
+    def commit(self, messages: list[_ChunksWritten | None]) -> None:
+        print(f"bronze: {sum(len(m.paths) for m in messages if m)} chunk files written")
+
+    def abort(self, messages: list[_ChunksWritten | None]) -> None:
+        """Removes what this run wrote, so that a failed run leaves no partial day."""
+        store, _ = file_system(self.root)
+        for path in (p for m in messages if m for p in m.paths):
+            if store.get_file_info(path).type == fs.FileType.File:
+                store.delete_file(path)
+
+
+class BronzeChunks(DataSource):
+    """Sink for chunk files: ``path`` is the bronze root, rows are (file_path, body)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "bronze_chunks"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+        return _ChunkWriter(self.options["path"])
+
+
+def write_chunks(chunks: DataFrame, folders: DataFrame, bronze_root: str) -> list[str]:
     """Write every chunk body as ``<bronze_root>/<file_path>``.
 
-    Each (species, day) folder is written by one Spark overwrite, so older
-    chunks of that folder disappear with it; other folders are untouched.
-    Spark names its output files itself, so each chunk is written into its
-    own subfolder and its single part file is then renamed to the chunk's
-    name.  Returns the written (species, day) folders.
+    ``folders`` lists the (species_key, ingest_date) pairs to replace, one per species
+    and run day.  A pair without chunks ends up empty; others are untouched.
+    Earlier chunks go first, by Spark's overwrite; until the new ones are written,
+    a reader finds the folder empty.  Returns the replaced folders.
     """
-    folders = [
-        r["folder"]
-        for r in chunks.select(F.regexp_extract("file_path", r"^(.*)/[^/]+$", 1).alias("folder"))
-        .distinct()
-        .collect()
-    ]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for folder in sorted(folders):
-        target = f"{bronze_root.rstrip('/')}/{folder}"
-        part = chunks.where(F.regexp_extract("file_path", r"^(.*)/[^/]+$", 1) == F.lit(folder)).select(
-            F.regexp_extract("file_path", r"([^/]+)$", 1).alias("chunk_file"), "body"
-        )
-        part.repartition("chunk_file").write.mode("overwrite").partitionBy("chunk_file").text(target)
-        _promote_part_files(jvm, conf, target)
-    return sorted(folders)
-
-
-def _promote_part_files(jvm, conf, target: str) -> None:
-    # Move each chunk's part file out of its partition subfolder and give it
-    # the chunk's name; the subfolders and marker files are this write's own.
-    Path = jvm.org.apache.hadoop.fs.Path
-    root = Path(target)
-    fs = root.getFileSystem(conf)
-    for status in fs.listStatus(root):
-        sub = status.getPath()
-        name = sub.getName()
-        if status.isDirectory() and name.startswith("chunk_file="):
-            chunk_name = name[len("chunk_file="):]
-            parts = [s.getPath() for s in fs.listStatus(sub) if s.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one part file in {sub.toString()}, found {len(parts)}")
-            fs.rename(parts[0], Path(root, chunk_name))
-            fs.delete(sub, True)
-        elif name == "_SUCCESS":
-            fs.delete(sub, False)
+    spark = chunks.sparkSession
+    root = qualified(spark, bronze_root)
+    replaced = sorted(r[0] for r in folders.select(day_folder("species_key", "ingest_date")).collect())
+    nothing = spark.createDataFrame([], "body string, chunk string")
+    for folder in replaced:
+        if path_exists(spark, f"{root}/{folder}"):
+            nothing.write.mode("overwrite").partitionBy("chunk").option(_NO_MARKER, "false").text(f"{root}/{folder}")
+    spark.dataSource.register(BronzeChunks)
+    chunks.select("file_path", "body").write.format("bronze_chunks").mode("append").save(root)
+    return replaced
 
 
 def read_bronze_folder(spark: SparkSession, bronze_root: str) -> DataFrame:

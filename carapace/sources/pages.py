@@ -133,15 +133,17 @@ def walk_pages(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
     )
 
 
-def walk_summary(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
+def walk_summary(pages: DataFrame, cap: int = NO_CAP, walked: DataFrame | None = None) -> DataFrame:
     """One row per (crawl, taxon): how its walk ended.
 
+    ``walked`` is the result of ``walk_pages`` where the caller has it already.
+
     Columns: crawl_id, taxon_id, status ('complete', 'failed' or
     'incomplete'), resume_offset, pages_read, records_kept (records on usable
     walked pages, before the failure for a failed walk), capped and
     last_fetched_at (latest fetch of the pair, retries included).
     """
-    walked = walk_pages(pages, cap)
+    walked = walk_pages(pages, cap) if walked is None else walked
     s = F.col("page_size").cast("bigint")
     n = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
     at_end = F.col("step") == F.col("end_step")
@@ -192,7 +194,7 @@ def crawl_days(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_records(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
+def kept_records(pages: DataFrame, cap: int = NO_CAP, walked: DataFrame | None = None) -> DataFrame:
     """Records of complete walks, one row per record.
 
     Columns: crawl_id, taxon_id, page_offset, position, pair_position (0-based
@@ -201,7 +203,7 @@ def kept_records(pages: DataFrame, cap: int = NO_CAP) -> DataFrame:
     by request id, a unique, evenly spread key.
     """
     kept_pages = (
-        walk_pages(pages, cap)
+        (walk_pages(pages, cap) if walked is None else walked)
         .where(F.col("kept") & F.col("complete"))
         .select(*PAIR, "request_id", "page_offset", "records_before")
     )

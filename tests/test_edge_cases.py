@@ -11,7 +11,7 @@ from carapace.operators.dashboard import approx_summary_stats
 from carapace.plans.silver import changes_between_runs
 from carapace.schemas import SUMMARY_SCHEMA
 from carapace.sources.results import read_results_csv, write_results_csv
-from carapace.sources.silver import append_species_parts
+from carapace.sources.silver import species_parts
 
 
 def test_result_csv_keeps_padded_and_empty_names(spark, scratch):
@@ -51,4 +51,4 @@ def test_removed_ids_count_when_a_species_has_no_file(spark):
 
 def test_appended_parts_keep_rows_without_species(spark):
     df = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "species_key string, x int")
-    assert append_species_parts(df).count() == 3
+    assert species_parts(df).count() == 3
