@@ -26,7 +26,7 @@ from carapace.operators.positions import with_global_position
 from carapace.session import cut_lineage, read_table
 
 #: Distinct (source, term) entries that a task adds up before it passes them on.
-ENTRIES_PER_FLUSH = 300_000
+ENTRIES_PER_FLUSH = 500_000
 #: Distinct count patterns in one block of the vocabulary.
 BLOCK = 4096
 
@@ -41,19 +41,15 @@ def term_counts(docs: DataFrame) -> DataFrame:
     text, lang and source count as empty.
     """
 
-    def rows(counts: dict, documents: dict) -> pa.RecordBatch:
-        keys = [(*group, term) for group, terms in counts.items() for term in terms]
-        lang, source, term = zip(*keys) if keys else ((), (), ())
-        return pa.record_batch(
-            [
-                pa.array(lang, pa.string()),
-                pa.array(source, pa.string()),
-                pa.array(term, pa.binary()),
-                pa.array([n for terms in counts.values() for n in terms.values()], pa.int64()),
-                pa.array([documents[group][t] for group, terms in counts.items() for t in terms], pa.int64()),
-            ],
-            ["lang", "source", "term", "n", "docs"],
-        )
+    names = ["term", "n", "docs", "lang", "source"]
+
+    def rows(counts: dict, documents: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in counts.items():
+            terms = list(found)
+            in_docs = list(map(documents[lang, source].__getitem__, terms))
+            columns = [pa.array(terms, pa.binary()), pa.array(list(found.values())), pa.array(in_docs)]
+            if terms:
+                yield pa.record_batch([*columns, pa.repeat(lang, len(terms)), pa.repeat(source, len(terms))], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, documents = defaultdict(Counter), defaultdict(Counter)
@@ -63,19 +59,21 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 counts[*group].update(terms)
                 documents[*group].update(set(terms))
                 if sum(map(len, counts.values())) > ENTRIES_PER_FLUSH:
-                    yield rows(counts, documents)
+                    yield from rows(counts, documents)
                     counts.clear(), documents.clear()
-        yield rows(counts, documents)
+        yield from rows(counts, documents)
 
     filled = docs.select(
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce("source", F.lit("")).alias("source"),
     )
-    counted = filled.mapInArrow(count, "lang string, source string, term binary, n long, docs long")
+    counted = filled.mapInArrow(count, "term binary, n long, docs long, lang string, source string")
+    # Dealt out by term, so that all later grouping by term needs no further shuffle.
     return (
         counted.withColumn("term", F.col("term").cast("string"))
-        .groupBy("lang", "source", "term")
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source")
         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     )
 
@@ -158,9 +156,9 @@ def source_divergences(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Da
     then by name.  Sources without terms take part with no counts.  As the result lists
     all pairs of sources, a language should have thousands of them at most.
     """
-    counts = cut_lineage(term_counts(docs))
     vocabulary = cut_lineage(
-        counts.groupBy("lang", "term")
+        term_counts(docs)
+        .groupBy("lang", "term")
         .agg(
             F.sum("docs").alias("docs"),
             F.sum("n").alias("n_lang"),
