@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carapace.session import read_table
 
 #: Texts sampled for each language, the characters taken from each, and the words and pairs kept in all.
-SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_ENTRIES = 2000, 20_000, 20_000
+SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_ENTRIES = 1000, 20_000, 20_000
 #: Long texts are compressed in pieces, since after some time a text resembles itself more than any dictionary.
 PIECE = 8192
 LEVEL = 3
