@@ -5,6 +5,9 @@ of their union.  Equal sets are one node.  The others are found through an
 inverted index of each set's rarest shingles: sets that link share one of the
 first ``n - ceil(0.75 n) + 1`` shingles of any common order, and with rare
 shingles first, passages that many documents share never bring them together.
+Lists hold the place of the shingle in each set's order.  A pair is made only where
+the sets first meet, as far as the block of places before tells, and only if what
+follows in both is long enough for a link.
 
 Answers are derived from similar sets instead of comparing all pairs of a
 list.  Every index list has a pivot, the set whose shingles are the most
@@ -38,6 +41,8 @@ from carapace.session import cut_lineage, read_table
 SLOTS = 1 << 18
 #: Up to this many ids select documents by broadcast, more by a shuffled join.
 BROADCAST_IDS = 500_000
+#: Two sets are not paired again at a shingle if they share one of this many places before it.
+BLOCK = 8
 #: Sets link if this many times their difference is within the sum of their sizes: a similarity of 3/4.
 LINK = 7
 #: The same for sets that are related to a pivot, linked or not: a similarity of 1/3.
@@ -66,7 +71,11 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _index(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``shingle``, ``node``, set size ``n`` and mean frequency ``common`` of each set's rarest shingles."""
+    """Each set's rarest shingles, with their ``place`` in its order.
+
+    Columns: ``shingle``, ``node``, set size ``n``, ``place`` from 0 and the mean
+    frequency ``common``.
+    """
     known = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, (1 << 24) - 1).astype(np.uint64))
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,7 +88,8 @@ def _index(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                     continue
                 order = (known.value[_slot(shingles)] << np.uint64(40)) | (shingles >> np.uint64(24))
                 last = n - (3 * n + 3) // 4
-                picked = shingles[order <= np.partition(order, last)[last]]
+                chosen = np.flatnonzero(order <= np.partition(order, last)[last])
+                picked = shingles[chosen[np.argsort(order[chosen], kind="stable")]]
                 out.append((picked, set_id(shingles), n, float(known.value[_slot(picked)].mean())))
                 held += len(picked)
                 if held > 200_000:
@@ -88,7 +98,7 @@ def _index(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             if out:
                 yield _rows(out)
 
-    return docs.select("text").mapInPandas(rarest, "shingle long, node long, n int, common double")
+    return docs.select("text").mapInPandas(rarest, "shingle long, node long, n int, place int, common double")
 
 
 def _rows(found: list) -> pd.DataFrame:
@@ -99,6 +109,7 @@ def _rows(found: list) -> pd.DataFrame:
             "shingle": np.concatenate(picked).view(np.int64),
             "node": np.repeat(np.array(node, dtype=np.int64), lengths),
             "n": np.repeat(np.array(n, dtype=np.int32), lengths),
+            "place": np.concatenate([np.arange(k, dtype=np.int32) for k in lengths]),
             "common": np.repeat(np.array(common), lengths),
         }
     )
@@ -209,19 +220,22 @@ def _apart(index: DataFrame, groups: DataFrame, related: DataFrame) -> DataFrame
     )
     placed = placed.join(lists, "shingle").filter("not alike or cost + least <= 0").drop("alike", "least")
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = cut_lineage(placed.join(split.select("shingle"), "shingle"))
+    placed = placed.join(split.select("shingle"), "shingle")
+    earlier = Window.partitionBy("node").orderBy("place").rowsBetween(-BLOCK, -1)
+    placed = cut_lineage(placed.withColumn("before", F.collect_list("shingle").over(earlier)))
     x, y = placed.alias("x"), placed.alias("y")
     apart = (
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.component") != F.col("y.component"))
         & F.expr("(x.n, x.node) < (y.n, y.node) and 4 * x.n >= 3 * y.n")
+        # Where two sets first meet, the rest of both must be long enough to link.
+        & F.expr("7 * least(x.n - x.place, y.n - y.place) >= 3 * (x.n + y.n)")
         & ~F.expr("coalesce(x.near = y.near and x.cost + y.cost > 14 * least(x.removed, y.removed), false)")
         & ~F.expr("coalesce(x.near = y.node, false) or coalesce(y.near = x.node, false)")
+        # Sets that met in the block of places before this one are a pair already.
+        & ~F.arrays_overlap("x.before", "y.before")
     )
-    # Beyond their rarest shingles, two sets share no more than the rest of the larger one.
-    met = x.join(y, apart).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    met = met.agg(F.count(F.lit(1)).alias("met"), F.first("x.n").alias("p"), F.first("y.n").alias("q"))
-    return met.filter("7 * (met + (3 * greatest(p, q) + 3) div 4 - 1) >= 3 * (p + q)").select("a", "b")
+    return x.join(y, apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def _adding_alike(related: DataFrame) -> DataFrame:
@@ -251,7 +265,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _index(docs, _frequencies(docs))
         .withColumns({"least": F.min("node").over(listed), "most": F.max("node").over(listed)})
         .filter("least < most")
-        .select("shingle", "node", "n", F.max(F.struct("common", "node", "n")).over(listed).alias("pivot"))
+        .select("shingle", "node", "n", "place", F.max(F.struct("common", "node", "n")).over(listed).alias("pivot"))
     )
     index = cut_lineage(shared.distinct())
 
@@ -264,7 +278,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Then what shares a list but no group, unless what is known from a common pivot rules it out.
     related = cut_lineage(_related(tested, groups))
-    rest = _apart(index.select("shingle", "node", "n"), groups, related.drop("added")).union(_adding_alike(related))
+    rest = _apart(index.select("shingle", "node", "n", "place"), groups, related.drop("added")).union(_adding_alike(related))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = tested.filter(linked).select("a", "b").union(_compare(cut_lineage(rest), docs, nodes).filter(linked).select("a", "b"))
     groups = connected_components(links)
