@@ -21,9 +21,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts lines that an earlier document holds; documents of which nothing is left go."""
-    cut = line_dedup.remove_repeated_lines(docs).filter("text != ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cuts lines that an earlier document holds; documents of which too little is left go.
+
+    A document with three quarters of its text in earlier ones is a near copy.  Its few
+    changed lines would no longer look like one to the next stage.
+    """
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    cut = line_dedup.remove_repeated_lines(docs.withColumn("n_chars", size))
+    left = F.length("text")
+    return cut.filter((left > 0) & (4 * left > F.col("n_chars"))).withColumn("n_chars", size)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
