@@ -26,14 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carapace.llm.shingles import _mix
-from carapace.session import cut_lineage, read_table
+from carapace.session import cut_lineage, new_output_dir, read_table
 
 LENGTH = 400
 GRAM = 256
 #: Long texts are hashed this many string starts at a time.
 SEGMENT = 1 << 20
-#: Up to this many documents are looked up by broadcast, more by a shuffled join.
-BROADCAST_DOCS = 200_000
 
 _rng = np.random.default_rng(7_400)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -114,15 +112,16 @@ def _all_stretches(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(find, "doc long, first long, n int, anchor long, whole long")
 
 
-def _with(docs: DataFrame, extra: DataFrame, how: str) -> DataFrame:
-    """Join a table of one row per document, without moving texts while that table is small."""
-    small = extra.count() <= BROADCAST_DOCS
-    return docs.join(F.broadcast(extra) if small else extra, "doc", how)
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written once; as Parquet, many small numbers take half the space of a checkpoint."""
+    path = new_output_dir(rows.sparkSession, "strings")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _repeated_suffixes(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``doc`` and ``start`` of the strings in ``places`` (``doc``, ``first``, ``n``) that occur there more than once."""
-    by_doc = cut_lineage(places.groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("places")))
+    by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("places"))
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,8 +136,8 @@ def _repeated_suffixes(docs: DataFrame, places: DataFrame) -> DataFrame:
                         yield pd.DataFrame({"lead": lead.view(np.int64), "rest": rest.view(np.int64), "doc": doc, "start": own + at})
 
     key = ["lead", "rest", "doc", "start"]
-    rows = _with(docs, by_doc, "inner").select("doc", "text", "places").mapInPandas(suffixes, "lead long, rest long, doc long, start long")
-    ordered = cut_lineage(rows).repartitionByRange(*key).sortWithinPartitions(*key)
+    rows = docs.join(by_doc, "doc").select("doc", "text", "places").mapInPandas(suffixes, "lead long, rest long, doc long, start long")
+    ordered = _stored(rows).repartitionByRange(*key).sortWithinPartitions(*key)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Suffixes with an equal neighbour, and the first and last of the partition."""
@@ -166,12 +165,12 @@ def _repeated_suffixes(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc``, ``first`` and ``n``: runs of string starts whose strings occur more than once; ``docs`` has ``doc``, ``text``."""
-    found = cut_lineage(_all_stretches(docs))
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor")
-    hot = cut_lineage(found.join(again, "anchor"))
-    kinds = hot.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "n")).alias("one"))
-    kinds = cut_lineage(kinds)
-    twins = hot.join(kinds.filter("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select("doc", "first", "n")
+    found = _stored(_all_stretches(docs))
+    # Equal stretches are counted before they are dealt out, so that a common passage is a few rows.
+    kinds = _stored(
+        found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "n")).alias("one"))
+    )
+    twins = found.join(kinds.filter("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select("doc", "first", "n")
     # Where an anchor has a stretch without a twin, its different stretches are compared string by string.
     open_anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).filter("kinds > 1 and least = 1")
     places = kinds.join(open_anchors.select("anchor"), "anchor").select("one.*")
@@ -184,12 +183,12 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     All occurrences go, the first one too, within and across documents, and
     strings are judged on the input.  Spans are maximal, sorted and exclude
-    their end.  NULL texts count as empty.  Rows that agree in id and text are
-    one document, and other columns are ignored.
+    their end.  NULL texts count as empty.  A repeated row is another document,
+    so both lose what is long enough.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     runs = repeated_strings(texts.select("doc", "text"))
-    by_doc = cut_lineage(runs.groupBy("doc").agg(F.collect_set(F.struct("first", "n")).alias("runs")))
+    by_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -206,7 +205,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             yield batch.assign(n_bytes=[x[0] for x in out], spans=[x[1] for x in out], kept=[x[2] for x in out])
 
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return _with(texts, by_doc, "left").select(F.col("doc_id").cast("long"), "text", "runs").mapInPandas(cut, schema)
+    return texts.join(by_doc, "doc", "left").select(F.col("doc_id").cast("long"), "text", "runs").mapInPandas(cut, schema)
 
 
 def repeated_string_report(spark: SparkSession, tables_dir: str) -> DataFrame:
