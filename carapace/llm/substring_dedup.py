@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,6 +113,22 @@ def _all_stretches(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(find, "doc long, first long, n int, anchor long, whole long")
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` as compressed bytes, for joins that have to move whole texts."""
+
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            yield batch.assign(text=[packer.compress(_bytes(text).tobytes()) for text in batch["text"]])
+
+    others = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in docs.columns if c != "text"]
+    return docs.select(*[c for c in docs.columns if c != "text"], "text").mapInPandas(compress, ", ".join([*others, "text binary"]))
+
+
+def _decompressed(text: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(text), dtype=np.uint8)
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows``, written once; as Parquet, many small numbers take half the space of a checkpoint."""
     path = new_output_dir(rows.sparkSession, "strings")
@@ -126,7 +143,7 @@ def _repeated_suffixes(docs: DataFrame, places: DataFrame) -> DataFrame:
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc, text, wanted in zip(batch["doc"], batch["text"], batch["places"], strict=True):
-                data = _bytes(text)
+                data = _decompressed(text)
                 starts = np.sort(np.concatenate([np.arange(p["first"], p["first"] + p["n"]) for p in wanted]))
                 for at, part in _segments(data):
                     own = starts[(starts >= at) & (starts < at + SEGMENT)] - at
@@ -136,7 +153,7 @@ def _repeated_suffixes(docs: DataFrame, places: DataFrame) -> DataFrame:
                         yield pd.DataFrame({"lead": lead.view(np.int64), "rest": rest.view(np.int64), "doc": doc, "start": own + at})
 
     key = ["lead", "rest", "doc", "start"]
-    rows = docs.join(by_doc, "doc").select("doc", "text", "places").mapInPandas(suffixes, "lead long, rest long, doc long, start long")
+    rows = _compressed(docs).join(by_doc, "doc").select("doc", "text", "places").mapInPandas(suffixes, "lead long, rest long, doc long, start long")
     ordered = _stored(rows).repartitionByRange(*key).sortWithinPartitions(*key)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +211,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for batch in batches:
             out = []
             for text, runs in zip(batch.pop("text"), batch.pop("runs"), strict=True):
-                data = _bytes(text)
+                data = _decompressed(text)
                 edge = np.zeros(len(data) + 1, dtype=np.int32)
                 for run in runs if runs is not None else ():
                     edge[run["first"]] += 1
@@ -205,7 +222,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             yield batch.assign(n_bytes=[x[0] for x in out], spans=[x[1] for x in out], kept=[x[2] for x in out])
 
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return texts.join(by_doc, "doc", "left").select(F.col("doc_id").cast("long"), "text", "runs").mapInPandas(cut, schema)
+    moved = _compressed(texts.select(F.col("doc_id").cast("long"), "doc", "text"))
+    return moved.join(by_doc, "doc", "left").select("doc_id", "text", "runs").mapInPandas(cut, schema)
 
 
 def repeated_string_report(spark: SparkSession, tables_dir: str) -> DataFrame:
