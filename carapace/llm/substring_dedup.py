@@ -184,13 +184,17 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc``, ``first`` and ``n``: runs of string starts whose strings occur more than once; ``docs`` has ``doc``, ``text``."""
     found = _stored(_all_stretches(docs))
     # Equal stretches are counted before they are dealt out, so that a common passage is a few rows.
-    kinds = _stored(
-        found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "n")).alias("one"))
+    kinds = found.groupBy("anchor", "whole").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "n")).alias("one")
     )
+    anchors = kinds.groupBy("anchor").agg(
+        F.sum("copies").alias("times"), F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")
+    )
+    # Most anchors occur once and are not stored again.
+    kinds = _stored(kinds.join(anchors.filter("times > 1"), "anchor"))
     twins = found.join(kinds.filter("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select("doc", "first", "n")
     # Where an anchor has a stretch without a twin, its different stretches are compared string by string.
-    open_anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).filter("kinds > 1 and least = 1")
-    places = kinds.join(open_anchors.select("anchor"), "anchor").select("one.*")
+    places = kinds.filter("kinds > 1 and least = 1").select("one.*")
     single = _repeated_suffixes(docs, places).select("doc", F.col("start").alias("first"), F.lit(1).alias("n"))
     return twins.union(single)
 
