@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carapace.operators.positions import with_global_position
 from carapace.session import cut_lineage, read_table
@@ -27,35 +28,50 @@ from carapace.session import cut_lineage, read_table
 #: Words whose ids a worker remembers; the memory starts anew beyond it.
 KNOWN_WORDS = 400_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_known: dict[str, dict[str, bytes]] = {}
+#: Signs that never join the word before them; an apostrophe may, and special tokens end in ">".
+SIGNS = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
+_known: dict[str, _WordIds] = {}
+
+
+class _WordIds(dict[str, bytes]):
+    """Ids of words as little-endian 32-bit numbers, found when first asked for."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(SIGNS)
+        plain = core.lower() if core.isascii() else core
+        if plain != word and core[-1:].isalpha():
+            ids = self[plain] + (self[word[len(core) :]] if len(core) < len(word) else b"")
+        elif word.isascii() and word.isalpha():
+            ids = np.array([token.id for token in self.model.tokenize(word)], dtype="<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = ids
+        return ids
 
 
 class WordTokenizer:
-    """Ids of whole texts by a tokenizer whose tokens never span white space.
+    """Ids of whole texts by a tokenizer that lower-cases and splits at white space and between letters and signs.
 
-    Each distinct word is encoded once and remembered.  Texts are split at
-    spaces and line breaks only; what else counts as white space is left to
-    the tokenizer.
+    Each distinct word is encoded once and remembered, without regard to case and
+    to the signs after it.  Texts are split at spaces and line breaks only; what
+    else counts as white space is left to the tokenizer.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
-        self.known = _known.setdefault(path, {})
+        if path not in _known:
+            _known[path] = _WordIds(path)
+        self.known = _known[path]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self.encode(new, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            yield b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int = 1) -> DataFrame:
