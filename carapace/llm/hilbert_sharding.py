@@ -110,8 +110,14 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], ties: Sequence[str], shar
 
 
 def write_shards(df: DataFrame, manifest: DataFrame, keys: Sequence[str], path: str) -> None:
-    """Write the full rows of ``df`` under ``path/shard=k`` in slot order, by a manifest of :func:`hilbert_shards`."""
-    placed = df.drop("shard", "slot").join(manifest.select(*keys, "shard", "slot"), list(keys))
+    """Write the full rows of ``df`` under ``path/shard=k`` in slot order, by a manifest of :func:`hilbert_shards`.
+
+    Both sides are numbered in order of ``keys`` and joined by number, so every row is
+    written once, also where keys are NULL or repeated; rows of equal keys are interchangeable.
+    """
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    places = with_global_position(manifest.select(*keys, "shard", "slot"), order, "_row").select("_row", "shard", "slot")
+    placed = with_global_position(df.drop("shard", "slot"), order, "_row").join(places, "_row").drop("_row")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

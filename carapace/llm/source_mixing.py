@@ -14,10 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carapace.session import cut_lineage, read_table
-
-#: Rate tables of at most this many sources are broadcast; larger ones are joined by shuffle.
-BROADCAST_SOURCES = 50_000
+from carapace.llm.arrays import let
+from carapace.session import new_output_dir, read_table
 
 
 def uniform(*parts: Column) -> Column:
@@ -26,15 +24,25 @@ def uniform(*parts: Column) -> Column:
 
 
 def poisson_steps(rate: Column) -> Column:
-    """The distribution function at 0, 1, 2, ... up to where the tail is below double precision."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 30).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("upto"))
+    """The distribution function ``upto`` at ``first``, ``first + 1``, ... where it lies between 0 and 1 in double precision.
+
+    That is a range of about 24 standard deviations, so work grows with the rate at most.
+    """
+    reach = 12 * F.sqrt(rate) + 30
+    first = F.greatest(F.floor(rate - reach), F.lit(0))
+    start = F.struct(F.lit(1.0).alias("p"), F.array(F.lit(1.0)).alias("upto"))
 
     def step(acc: Column, k: Column) -> Column:
-        log_p = acc["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        return F.struct(log_p.alias("log_p"), F.concat(acc["upto"], F.array(F.element_at(acc["upto"], -1) + F.exp(log_p))).alias("upto"))
+        p = acc["p"] * rate / k
+        return F.struct(p.alias("p"), F.concat(acc["upto"], F.array(F.element_at(acc["upto"], -1) + p)).alias("upto"))
+
+    sums = F.aggregate(F.sequence(first + 1, F.ceil(rate + reach)), start, step, lambda acc: acc["upto"])
+    return F.struct(first.alias("first"), let(sums, lambda x: F.transform(x, lambda upto: upto / F.element_at(x, -1))).alias("upto"))
+
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["upto"])).otherwise(F.array(F.lit(1.0)))
+def poisson_count(steps: Column, u: Column) -> Column:
+    """The Poisson number at which the distribution of :func:`poisson_steps` first exceeds ``u``."""
+    return steps["first"] + F.size(F.filter(steps["upto"], lambda upto: upto <= u))
 
 
 def repetition_rates(
@@ -79,13 +87,14 @@ def mix_sources(
     packed = docs.select(row).withColumn("source", F.col("row")[source_col].cast("string"))
     size = F.coalesce(F.octet_length(F.col("row")[text_col]), F.lit(0)) + 1
     rates = repetition_rates(packed.groupBy("source").agg(F.sum(size).alias("size")), weights, exponent, epochs)
-    rates = cut_lineage(rates.select(F.col("source").alias("of"), "rate", poisson_steps(F.col("rate")).alias("steps")))
-    small = rates.count() <= BROADCAST_SOURCES
-    joined = packed.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col("of")))
+    # As a written table its size is known, so that Spark broadcasts it only where it is small.
+    table = new_output_dir(docs.sparkSession, "rates")
+    rates.select(F.col("source").alias("of"), poisson_steps(F.col("rate")).alias("steps")).write.parquet(table)
+    rates = docs.sparkSession.read.parquet(table)
+    joined = packed.join(rates, F.col("source").eqNullSafe(F.col("of")))
     key = (F.col("row")[id_col], F.xxhash64(F.col("row")[text_col]))
     u = uniform(F.lit(seed), *key)
-    count = F.size(F.filter("steps", lambda upto: upto <= u))
-    copies = joined.select("row", count.alias("n")).filter("n > 0").select("row", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+    copies = joined.select("row", poisson_count(F.col("steps"), u).alias("n")).filter("n > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
     order = copies.withColumn("at", F.xxhash64(F.lit(seed + 1), *key, "copy"))
     return order.repartition("at").sortWithinPartitions("at").select("row.*")
 

@@ -55,6 +55,7 @@ def _usable(vector: Column, dim: int) -> Column:
 def _hashed(vectors: DataFrame, dim: int, longest: float, even: bool, tables: int, probes: int, seed: int) -> DataFrame:
     """Adds ``buckets`` (one per table) and, for queries, the ``probes`` to look into."""
     width = 1 << (dim - 1 if even else dim).bit_length()
+    kind = vectors.schema["embedding"].dataType.simpleString()
 
     def on_sphere(x: np.ndarray, query: bool) -> np.ndarray:
         """Unit vectors whose angle follows the inner product, by one more coordinate where norms differ."""
@@ -77,7 +78,7 @@ def _hashed(vectors: DataFrame, dim: int, longest: float, even: bool, tables: in
                 found[row] = probed
             yield batch.drop(columns="is_query").assign(buckets=list(buckets), probes=found)
 
-    return vectors.mapInPandas(place, "vec_id long, embedding array<float>, buckets array<int>, probes array<int>")
+    return vectors.mapInPandas(place, f"vec_id long, embedding {kind}, buckets array<int>, probes array<int>")
 
 
 def _best(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +130,8 @@ def nearest(
     repeat an id and vector count once.  Of equal vectors only the ``k + 1``
     smallest ids can be among a query's nearest, so no more are entered.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"), is_query.alias("is_query"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"), is_query.alias("is_query"))
     rows = rows.filter("vec_id is not null and embedding is not null")
     common = rows.groupBy(F.size("embedding").alias("dim")).count().orderBy(F.desc("count"), F.desc("dim")).first()
     dim = common["dim"] if common else 1
